@@ -146,13 +146,22 @@ def hourly_counts_watermarked(trips: DataFrame, lateness: str = "2 hours") -> Da
     """Hourly pickup counts; a window is final once the watermark passes its end plus ``lateness``.
 
     Rows whose window is already final when they arrive are dropped.
+    Watermarks need a zoned timestamp, so a wall-clock pickup column is read
+    in the session time zone and the window bounds are turned back into
+    wall-clock values on output.
     """
+    event = F.col(PICKUP).cast("timestamp")
     return (
         trips.where(F.col(PICKUP).isNotNull())
-        .withWatermark(PICKUP, lateness)
-        .groupBy(F.window(PICKUP, "1 hour").alias("w"))
+        .withColumn("_event_time", event)
+        .withWatermark("_event_time", lateness)
+        .groupBy(F.window("_event_time", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("trips"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trips")
+        .select(
+            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+            "trips",
+        )
     )
 
 
