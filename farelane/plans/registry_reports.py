@@ -201,3 +201,59 @@ __all__ = [
     "run_leaderboard",
     "run_params_long",
 ]
+
+
+# -- reference SQL ---------------------------------------------------------------
+# The same results stated in plain SQL (DuckDB dialect) over the record tables
+# registered as views under their names; the tests compare the jobs with them.
+
+RESOLVE_ALIAS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM model_aliases),
+forced AS (
+  SELECT name, alias, version, seq FROM a
+  QUALIFY row_number() OVER (PARTITION BY name, alias ORDER BY seq DESC) = 1
+)
+SELECT f.name, f.alias, f.version, f.seq,
+       f.version IS NOT NULL AND EXISTS (
+         SELECT 1 FROM model_versions v WHERE v.name = f.name AND v.version = f.version AND v.status = 'READY'
+       ) AS usable
+FROM forced f
+"""
+
+ALIAS_HISTORY_SQL = """
+WITH a AS (SELECT DISTINCT * FROM model_aliases)
+SELECT name, alias, seq, version,
+       lag(version) OVER (PARTITION BY name, alias ORDER BY seq) AS previous_version, set_at
+FROM a
+"""
+
+LATEST_VERSION_PER_MODEL_SQL = """
+SELECT name, count(*) AS versions, max(version) AS latest_version,
+       max(version) FILTER (WHERE status = 'READY') AS latest_ready_version,
+       max(version) + 1 AS next_version
+FROM model_versions GROUP BY name
+"""
+
+RUN_LEADERBOARD_SQL = """
+WITH c AS (
+  SELECT experiment, run_id, metrics['training_rmse'] AS training_rmse,
+         params['max_depth'] AS max_depth, params['n_estimators'] AS n_estimators
+  FROM model_runs
+  WHERE status = 'FINISHED' AND map_contains(metrics, 'training_rmse')
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY experiment ORDER BY training_rmse, run_id) AS rank FROM c
+)
+SELECT experiment, CAST(rank AS INTEGER) AS rank, run_id, training_rmse, max_depth, n_estimators
+FROM r WHERE rank <= 3
+"""
+
+EXPERIMENT_SUMMARY_SQL = """
+SELECT experiment, count(*) AS runs,
+       count(*) FILTER (WHERE status = 'FINISHED') AS finished,
+       count(*) FILTER (WHERE status = 'FAILED') AS failed,
+       count(*) FILTER (WHERE status = 'RUNNING') AS running,
+       count(*) FILTER (WHERE status = 'KILLED') AS killed,
+       min(metrics['training_rmse']) FILTER (WHERE status = 'FINISHED') AS best_rmse,
+       max(started_at) AS last_started_at
+FROM model_runs GROUP BY experiment
+"""

@@ -306,3 +306,73 @@ def scaler_statistics(spark: SparkSession, base: str) -> DataFrame:
 def signature_conform(spark: SparkSession, base: str) -> DataFrame:
     """ride_requests conformed to the fare model's input signature, request_id first."""
     return conform(requests(spark, base), TRIP_SIGNATURE, keep=["request_id"])
+
+
+# -- reference SQL ---------------------------------------------------------------
+# The same results stated in plain SQL (DuckDB dialect) over the tables
+# registered as views under their names; the tests compare the jobs with them.
+
+PICKUP_WEEKDAY_SQL = """
+SELECT trip_id, ingest_ts, CAST(isodow(tpep_pickup_datetime) - 1 AS INTEGER) AS pickup_dow
+FROM taxi_trips
+"""
+
+PICKUP_HOUR_SQL = """
+SELECT trip_id, ingest_ts, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour
+FROM taxi_trips
+"""
+
+TRIP_DURATION_MINUTES_SQL = """
+SELECT trip_id, ingest_ts,
+       (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 60e6 AS trip_duration
+FROM taxi_trips
+"""
+
+DEDUPE_TRIP_DELIVERIES_SQL = """
+SELECT trip_id, tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance, fare_amount,
+       pickup_zip, dropoff_zip, ingest_ts
+FROM taxi_trips
+QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY ingest_ts DESC) = 1
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH t AS (
+  SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
+         (epoch_us(ingest_ts) - epoch_us(CASE WHEN tpep_pickup_datetime IS NULL THEN tpep_dropoff_datetime
+                                              WHEN tpep_dropoff_datetime IS NULL THEN tpep_pickup_datetime
+                                              ELSE greatest(tpep_pickup_datetime, tpep_dropoff_datetime) END)) / 3600e6 AS delay
+  FROM taxi_trips
+)
+SELECT pickup_date, count(*) AS rows, count(*) FILTER (WHERE delay > 1.0) AS late_rows, max(delay) AS max_delay_hours
+FROM t GROUP BY pickup_date
+"""
+
+CHECK_TRAINING_INPUT_SQL = """
+SELECT 'label_missing' AS rule, count(*) FILTER (WHERE fare_amount IS NULL OR isnan(fare_amount)) AS rows FROM taxi_trips
+UNION ALL SELECT 'pickup_missing', count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) FROM taxi_trips
+UNION ALL SELECT 'dropoff_missing', count(*) FILTER (WHERE tpep_dropoff_datetime IS NULL) FROM taxi_trips
+UNION ALL SELECT 'distance_missing', count(*) FILTER (WHERE trip_distance IS NULL OR isnan(trip_distance)) FROM taxi_trips
+UNION ALL SELECT 'duration_negative', count(*) FILTER (WHERE tpep_dropoff_datetime < tpep_pickup_datetime) FROM taxi_trips
+UNION ALL SELECT 'label_negative', count(*) FILTER (WHERE fare_amount < 0) FROM taxi_trips
+"""
+
+SCALER_STATISTICS_SQL = """
+WITH v AS (
+  SELECT 'trip_distance' AS column_name, CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END AS x FROM taxi_trips
+  UNION ALL
+  SELECT 'trip_duration', (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 60e6 FROM taxi_trips
+), s AS (
+  SELECT column_name, count(x) AS n, avg(x) AS mean, stddev_pop(x) AS sd FROM v GROUP BY column_name
+)
+SELECT column_name AS "column", n, mean, sd, CASE WHEN sd = 0 THEN 1.0 ELSE sd END AS scale FROM s
+"""
+
+CATEGORY_VOCABULARY_SQL = """
+WITH f AS (
+  SELECT DISTINCT 'pickup_hour' AS feature, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS value FROM taxi_trips
+  UNION
+  SELECT DISTINCT 'pickup_dow', CAST(isodow(tpep_pickup_datetime) - 1 AS INTEGER) FROM taxi_trips
+)
+SELECT feature, CAST(row_number() OVER (PARTITION BY feature ORDER BY value ASC NULLS LAST) - 1 AS INTEGER) AS slot, value
+FROM f
+"""
