@@ -68,18 +68,22 @@ def tracked_training_run(
 
 
 def score_reloaded_model(spark: SparkSession, base: str, trees: int = DEFAULT_TREES) -> DataFrame:
-    """Test-split predictions of the in-memory model beside those of the same model saved and reloaded."""
+    """Test-split predictions of the in-memory model beside those of the same model saved and reloaded.
+
+    The model is reloaded through a separate session. Both models score the
+    same rows in one pass, so repeated test rows stay separate rows and no
+    join can pair copies with each other.
+    """
     s = split_labeled(trips(spark, base)).persist()
     model = fit_model(s.where(F.col("split") == "train").drop("split"), trees=trees)
     path = scratch_path(spark, "model")
     model.write().save(path)
     fresh = spark.newSession()
-    reloaded = PipelineModel.load(path)
+    reloaded = PipelineModel.read().session(fresh).load(path)
     test = s.where(F.col("split") == "test").drop("split")
-    a = score_rows(model, test, keep=KEY)
-    test_fresh = split_rows(fresh, base, "test")
-    b = score_rows(reloaded, test_fresh, keep=KEY).withColumnRenamed("prediction", "prediction_reloaded")
-    return a.join(b, KEY).select(*KEY, "prediction", "prediction_reloaded")
+    first = score_rows(model, test).withColumnRenamed("prediction", "prediction_in_memory")
+    both = score_rows(reloaded, first, keep=[*KEY, "prediction_in_memory"])
+    return both.select(*KEY, F.col("prediction_in_memory").alias("prediction"), F.col("prediction").alias("prediction_reloaded"))
 
 
 def publish_and_score_version(
