@@ -116,10 +116,16 @@ def _first_delivery(schema: StructType):
             for _ in batches:
                 pass
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        first = rows.loc[[rows["ingest_ts"].idxmin()], columns]
+        best = None
+        for rows in batches:
+            ts = rows["ingest_ts"].to_numpy()
+            i = int(ts.argmin())
+            if best is None or ts[i] < best["ingest_ts"].iat[0]:
+                best = rows.iloc[i : i + 1]
+        if best is None:
+            return
         state.update((True,))
-        yield first
+        yield best[columns]
 
     return keep_first
 
