@@ -8,13 +8,9 @@ their whole result from the state they keep.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from farelane.functions.time import present
@@ -108,44 +104,61 @@ def start_hourly_fare_stats(
     return writer.start()
 
 
-def _first_delivery(schema: StructType):
-    columns = schema.fieldNames()
-
-    def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for rows in batches:
-            ts = rows["ingest_ts"].to_numpy()
-            i = int(ts.argmin())
-            if best is None or ts[i] < best["ingest_ts"].iat[0]:
-                best = rows.iloc[i : i + 1]
-        if best is None:
-            return
-        state.update((True,))
-        yield best[columns]
+def first_delivery_state(trips: DataFrame) -> DataFrame:
+    """Per trip_id: its earliest row so far, and the first and last micro-batch it was seen in.
 
-    return keep_first
+    On a stream this is an update-mode aggregate whose state (one row per
+    trip) lives in the checkpoint's state store, entirely JVM-side. The
+    earliest row is the minimum of ``struct(ingest_ts, ...)``; copies with
+    equal ``ingest_ts`` are identical, so ties do not matter. The batch
+    time is the micro-batch timestamp Spark records in the offset log, so a
+    replayed batch sees the same value.
+    """
+    rest = [c for c in trips.columns if c != "ingest_ts"]
+    return (
+        trips.withColumn("_batch_time", F.current_timestamp())
+        .groupBy("trip_id")
+        .agg(
+            F.min(F.struct("ingest_ts", *rest)).alias("first"),
+            F.min("_batch_time").alias("first_batch_time"),
+            F.max("_batch_time").alias("last_batch_time"),
+        )
+    )
 
 
-def first_delivery(trips: DataFrame) -> DataFrame:
-    """Per trip_id the earliest-arriving row; later repeats and resends are dropped as they arrive.
+def new_first_deliveries(updated: DataFrame, columns: list[str]) -> DataFrame:
+    """Trips of an update whose every row so far arrived in this micro-batch, as their earliest row.
 
-    Per-trip state is one flag, kept in the state store of the checkpoint.
-    Within a micro-batch the row with the smallest ``ingest_ts`` is kept.
+    A trip already emitted by an earlier batch has an older first batch time
+    and is skipped, so later repeats and resends never reach the output.
     """
-    schema = trips.schema
-    return trips.groupBy("trip_id").applyInPandasWithState(
-        _first_delivery(schema), schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
+    fresh = updated.where(F.col("first_batch_time") == F.col("last_batch_time"))
+    return fresh.select(*[F.col(f"first.{c}").alias(c) for c in columns])
 
 
 def start_first_delivery(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    return _write(first_delivery(trip_stream(spark, source, max_files_per_trigger=max_files_per_trigger)), sink, checkpoint, available_now).start()
+    """Append each trip's first delivery to ``sink`` once, in the micro-batch where the trip first appears.
+
+    Micro-batch ``n`` writes the folder ``<sink>/batch_id=<n>`` in overwrite
+    mode, so a batch replayed after a failure replaces its own output instead
+    of adding to it. Read the result with :func:`read_first_deliveries`.
+    """
+    stream = trip_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    columns = stream.columns
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        new_first_deliveries(batch, columns).write.mode("overwrite").parquet(join_path(sink, f"batch_id={batch_id}"))
+
+    writer = first_delivery_state(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def read_first_deliveries(spark: SparkSession, sink: str) -> DataFrame:
+    """The first-delivery rows written so far, without the per-batch folder column."""
+    return spark.read.parquet(sink).drop("batch_id")
 
 
 def hourly_counts_watermarked(trips: DataFrame, lateness: str = "2 hours") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from farelane.streaming.jobs import hourly_fare_stats, start_first_delivery, start_hourly_fare_stats
+from farelane.streaming.jobs import hourly_fare_stats, read_first_deliveries, start_first_delivery, start_hourly_fare_stats
 
 SCHEMA = (
     "trip_id bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
@@ -19,11 +19,16 @@ def batches():
         (2, T(2025, 1, 1, 8, 30), T(2025, 1, 1, 8, 40), 2.0, None, 10001, 10002, T(2025, 1, 1, 9)),
         (2, T(2025, 1, 1, 8, 30), T(2025, 1, 1, 8, 40), 2.0, None, 10001, 10002, T(2025, 1, 1, 9)),  # copy
         (3, None, T(2025, 1, 1, 9), 0.5, 4.0, 10003, 10002, T(2025, 1, 1, 9, 30)),
+        (5, T(2025, 1, 1, 7), T(2025, 1, 1, 7, 30), 3.0, 13.0, 10005, 10001, T(2025, 1, 1, 9, 45)),  # resend, listed first
+        (5, T(2025, 1, 1, 7), T(2025, 1, 1, 7, 30), 3.0, 12.0, 10005, 10001, T(2025, 1, 1, 8)),
     ]
     second = [
         (1, T(2025, 1, 1, 8), T(2025, 1, 1, 8, 20), 1.0, 11.0, 10001, 10002, T(2025, 1, 2)),  # corrected resend
         (4, T(2025, 1, 1, 10), T(2025, 1, 1, 10, 5), 0.7, 6.0, 10004, 10002, T(2025, 1, 2)),
         (3, T(2025, 1, 1, 8, 50), T(2025, 1, 1, 9), 0.5, 4.5, 10003, 10002, T(2025, 1, 2)),
+        (6, T(2025, 1, 1, 11), None, None, 7.0, 10006, 10002, T(2025, 1, 2, 5)),  # resend, listed first
+        (6, T(2025, 1, 1, 11), T(2025, 1, 1, 11, 9), 1.1, 7.0, 10006, 10002, T(2025, 1, 2, 1)),
+        (5, T(2025, 1, 1, 7), T(2025, 1, 1, 7, 30), 3.0, 9.0, 10005, 10001, T(2025, 1, 2)),
     ]
     return first, second
 
@@ -35,7 +40,7 @@ def test_first_delivery_survives_restart(spark, tmp_path):
     start_first_delivery(spark, landing, sink, ck).awaitTermination()
     spark.createDataFrame(second, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
     start_first_delivery(spark, landing, sink, ck).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(sink).collect())
+    got = sorted(tuple(r) for r in read_first_deliveries(spark, sink).collect())
     earliest = {}
     for row in first + second:
         if row[0] not in earliest or row[-1] < earliest[row[0]][-1]:
