@@ -9,8 +9,10 @@ Rows are ordered by ``md5('<seed>:' || key)``. Instead of a global window
    at most two buckets that a cut falls inside.
 
 Rows of every other bucket get their split from the bucket alone, with no
-shuffle. Only the rows of a straddling bucket, about ``n / buckets`` of
-them, are ranked with a window inside that bucket.
+shuffle. Only the distinct keys of a straddling bucket, about
+``n / buckets`` of them, are ranked with a window inside that bucket; copies
+of one key are counted before the window, so a key repeated across a large
+share of the table never lands in a single task.
 """
 
 from __future__ import annotations
@@ -140,19 +142,71 @@ def assign_by_rank(
 
     in_straddle = bucket.isin(sorted(straddling))
     plain = keyed.where(~in_straddle).withColumn(out, label_expr)
+    edge = _label_straddling(keyed.where(in_straddle), offsets, straddling, bounds, rest, out)
+    return plain.unionByName(edge).drop(*hidden)
 
-    order_cols = [F.col(_DIGEST)] + [F.col(c) for c in (list(key) if key else [])]
-    start_expr = F.lit(0).cast("long")
-    for b in sorted(straddling):
-        start_expr = F.when(bucket == F.lit(b), F.lit(offsets[b])).otherwise(start_expr)
-    rank = start_expr + F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order_cols)) - F.lit(1)
-    rank_label = None
+
+_PID = "__split_pid"
+_START = "__split_start"
+_COPIES = "__split_copies"
+
+
+def _label_at(position: Column, bounds: list[tuple[str, int]], rest: str) -> Column:
+    expr: Column | None = None
     for label, cut in bounds:
-        cond = F.col("__split_rank") < F.lit(cut)
-        rank_label = F.when(cond, F.lit(label)) if rank_label is None else rank_label.when(cond, F.lit(label))
-    rank_label = rank_label.otherwise(F.lit(rest))
-    edge = keyed.where(in_straddle).withColumn("__split_rank", rank).withColumn(out, rank_label).drop("__split_rank")
-    return plain.unionByName(edge).drop(*hidden)
+        cond = position < F.lit(cut)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr.otherwise(F.lit(rest))
+
+
+def _label_straddling(
+    edge: DataFrame, offsets: dict[int, int], straddling: set[int], bounds: list[tuple[str, int]], rest: str, out: str
+) -> DataFrame:
+    """Label the rows of the buckets that a cut falls inside.
+
+    Distinct keys, not rows, are ranked: copies of a key are first counted
+    (combined map-side), so the window over a bucket holds one row per key
+    however many copies a key has. A key whose copies all fall on one side
+    of every cut takes the label of its first position. Copies of the at
+    most one key per cut whose range a cut splits are interchangeable; they
+    are numbered within each (input partition, key) group, whose sizes are
+    fixed by the input, so exactly the right number land on each side
+    without gathering the key's copies into one task.
+    """
+    bucket = F.col(_BUCKET)
+    base = F.lit(0).cast("long")
+    for b in sorted(straddling):
+        base = F.when(bucket == F.lit(b), F.lit(offsets[b])).otherwise(base)
+    per_key = edge.groupBy(_BUCKET, _DIGEST).agg(F.count(F.lit(1)).alias(_COPIES))
+    earlier = Window.partitionBy(_BUCKET).orderBy(_DIGEST).rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_key.select(_DIGEST, _COPIES, (base + F.coalesce(F.sum(_COPIES).over(earlier), F.lit(0))).alias(_START))
+
+    crossing = F.lit(False)
+    for _, cut in bounds:
+        crossing = crossing | ((F.col(_START) < F.lit(cut)) & (F.col(_START) + F.col(_COPIES) > F.lit(cut)))
+    split_keys = [r[0] for r in starts.where(crossing).select(_DIGEST).collect()]
+
+    whole = edge.join(starts.drop(_COPIES), _DIGEST).withColumn(out, _label_at(F.col(_START), bounds, rest))
+    if not split_keys:
+        return whole.drop(_START)
+
+    is_split = F.col(_DIGEST).isin(split_keys)
+    whole = whole.where(~is_split).drop(_START)
+    hot = edge.where(is_split).withColumn(_PID, F.spark_partition_id())
+    per_part = hot.groupBy(_PID, _DIGEST).agg(F.count(F.lit(1)).alias(_COPIES))
+    earlier_parts = Window.partitionBy(_DIGEST).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    part_start = (
+        per_part.join(starts.where(crossing).select(_DIGEST, _START), _DIGEST)
+        .select(_PID, _DIGEST, (F.col(_START) + F.coalesce(F.sum(_COPIES).over(earlier_parts), F.lit(0))).alias("__split_part_start"))
+    )
+    within = Window.partitionBy(_PID, _DIGEST).orderBy(F.lit(0))
+    position = F.col("__split_part_start") + F.row_number().over(within) - F.lit(1)
+    parts = (
+        hot.join(part_start, [_PID, _DIGEST])
+        .withColumn(out, _label_at(position, bounds, rest))
+        .drop(_PID, "__split_part_start")
+    )
+    return whole.unionByName(parts)
 
 
 def three_way_split(

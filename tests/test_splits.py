@@ -55,3 +55,35 @@ def test_holdout_exact_size(spark):
     out = holdout(df, test_size=0.25, seed=3, key=["trip_id"])
     assert out.where("is_test").count() == math.ceil(0.25 * 1234)
     assert out.count() == 1234
+
+
+def _brute_force_labels(df, seed, cuts, rest):
+    """(key, label) counts from one global ranking by the seeded digest; for small test frames only."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.window import Window
+
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("trip_id").cast("string")))
+    rank = F.row_number().over(Window.orderBy(digest)) - 1
+    label, total = None, 0
+    for name, size in cuts:
+        total += size
+        label = F.when(rank < total, name) if label is None else label.when(rank < total, name)
+    ranked = df.withColumn("split", label.otherwise(rest))
+    return sorted(map(tuple, ranked.groupBy("trip_id", "split").count().collect()))
+
+
+@pytest.mark.parametrize("hot_copies", [0, 1, 3000, 9000])
+def test_split_with_one_hot_key_matches_a_global_ranking(spark, hot_copies):
+    # Key 7 is repeated so often that its copies straddle a cut; every other key appears once or twice.
+    from pyspark.sql import functions as F
+
+    base = spark.range(4000).selectExpr("id % 2600 AS trip_id", "id AS row_no")
+    hot = spark.range(hot_copies).selectExpr("CAST(7 AS BIGINT) AS trip_id", "id + 100000 AS row_no")
+    df = base.unionByName(hot).repartition(5)
+    n = df.count()
+    train, val, test = split_sizes(n)
+    out = three_way_split(df, seed=42, key=["trip_id"])
+    got = sorted(map(tuple, out.groupBy("trip_id", "split").count().collect()))
+    assert got == _brute_force_labels(df, 42, [("test", test), ("validation", val)], "train")
+    assert out.count() == n
+    assert out.where(F.col("row_no").isNull()).count() == 0
