@@ -328,6 +328,38 @@ SELECT trip_id, ingest_ts,
 FROM taxi_trips
 """
 
+TRIP_FEATURES_SQL = """
+SELECT trip_id, trip_distance, fare_amount, pickup_zip, dropoff_zip, ingest_ts,
+       CAST(isodow(tpep_pickup_datetime) - 1 AS INTEGER) AS pickup_dow,
+       CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
+       (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 60e6 AS trip_duration
+FROM taxi_trips
+"""
+
+# Default ratios (0.7, 0.2, 0.1): test ceil(n/10); validation ceil(n/5) as documented,
+# ceil(9/16 * (n - test)) as coded; integer ceilings as (a + b - 1) // b.
+SPLIT_SIZES_SQL = """
+WITH c AS (SELECT count(*) AS n, (count(*) + 9) // 10 AS test FROM taxi_trips)
+SELECT 'documented' AS mode, n - test - (n + 4) // 5 AS train_rows, (n + 4) // 5 AS validation_rows, test AS test_rows FROM c
+UNION ALL
+SELECT 'as_coded', n - test - (9 * (n - test) + 15) // 16, (9 * (n - test) + 15) // 16, test FROM c
+"""
+
+UNSEEN_CATEGORY_CHECK_SQL = """
+WITH learned AS (
+  SELECT DISTINCT 'pickup_hour' AS feature, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS value FROM taxi_trips
+  UNION
+  SELECT DISTINCT 'pickup_dow', CAST(isodow(tpep_pickup_datetime) - 1 AS INTEGER) FROM taxi_trips
+), asked AS (
+  SELECT request_id, 'pickup_hour' AS feature, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS value FROM ride_requests
+  UNION ALL
+  SELECT request_id, 'pickup_dow', CAST(isodow(tpep_pickup_datetime) - 1 AS INTEGER) FROM ride_requests
+)
+SELECT a.request_id, a.feature, a.value
+FROM asked a
+WHERE NOT EXISTS (SELECT 1 FROM learned l WHERE l.feature = a.feature AND l.value IS NOT DISTINCT FROM a.value)
+"""
+
 DEDUPE_TRIP_DELIVERIES_SQL = """
 SELECT trip_id, tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance, fare_amount,
        pickup_zip, dropoff_zip, ingest_ts

@@ -20,6 +20,9 @@ CASES = [
     ("pickup_weekday", TR.pickup_weekday, TR.PICKUP_WEEKDAY_SQL, ["trip_id", "ingest_ts"]),
     ("pickup_hour", TR.pickup_hour, TR.PICKUP_HOUR_SQL, ["trip_id", "ingest_ts"]),
     ("trip_duration_minutes", TR.trip_duration_minutes, TR.TRIP_DURATION_MINUTES_SQL, ["trip_id", "ingest_ts"]),
+    ("trip_features", TR.trip_features, TR.TRIP_FEATURES_SQL, ["trip_id", "ingest_ts"]),
+    ("split_sizes", TR.split_sizes, TR.SPLIT_SIZES_SQL, ["mode"]),
+    ("unseen_category_check", TR.unseen_category_check, TR.UNSEEN_CATEGORY_CHECK_SQL, ["request_id", "feature"]),
     ("dedupe_trip_deliveries", TR.dedupe_trip_deliveries, TR.DEDUPE_TRIP_DELIVERIES_SQL, ["trip_id"]),
     ("late_arrival_report", TR.late_arrival_report, TR.LATE_ARRIVAL_REPORT_SQL, ["pickup_date"]),
     ("check_training_input", TR.check_training_input, TR.CHECK_TRAINING_INPUT_SQL, ["rule"]),
