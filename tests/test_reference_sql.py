@@ -56,3 +56,37 @@ def test_job_matches_sql(spark, request, which, name, job, sql, key):
     assert df.columns == cols
     got = [tuple(r) for r in df.collect()]
     assert_same_rows(got, want, [cols.index(k) for k in key])
+
+
+def test_unseen_categories_are_found(spark, tmp_path):
+    # Made-up trips seen only at 08:00 and 09:00 on Wednesdays, and requests outside those categories.
+    import datetime as dt
+
+    T = dt.datetime
+    trips = [
+        (1, T(2025, 1, 1, 8, 5), T(2025, 1, 1, 8, 25), 1.0, 9.0, 10001, 10002, T(2025, 1, 1, 10)),
+        (2, T(2025, 1, 1, 9, 5), T(2025, 1, 1, 9, 15), 2.0, 12.0, 10001, 10003, T(2025, 1, 1, 10)),
+    ]
+    requests = [
+        (100, 10001, 1.0, T(2025, 1, 1, 8, 30), T(2025, 1, 1, 8, 10), 10002, "app", None),
+        (101, 10001, 1.0, T(2025, 1, 2, 23, 30), T(2025, 1, 2, 23, 10), 10002, "web", "late"),
+        (102, 10001, 1.0, None, None, 10002, "app", None),
+    ]
+    folder = str(tmp_path)
+    spark.createDataFrame(
+        trips,
+        "trip_id bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, trip_distance double, "
+        "fare_amount double, pickup_zip int, dropoff_zip int, ingest_ts timestamp_ntz",
+    ).write.parquet(os.path.join(folder, "taxi_trips.parquet"))
+    spark.createDataFrame(
+        requests,
+        "request_id bigint, pickup_zip int, trip_distance double, tpep_dropoff_datetime timestamp_ntz, "
+        "tpep_pickup_datetime timestamp_ntz, dropoff_zip int, channel string, rider_note string",
+    ).write.parquet(os.path.join(folder, "ride_requests.parquet"))
+    got = sorted(tuple(r) for r in TR.unseen_category_check(spark, folder).collect())
+    assert got == [(101, "pickup_dow", 3), (101, "pickup_hour", 23), (102, "pickup_dow", None), (102, "pickup_hour", None)]
+    con = duckdb.connect()
+    for t in ("taxi_trips", "ride_requests"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet', '*.parquet')}')")
+    want = con.execute(TR.UNSEEN_CATEGORY_CHECK_SQL).fetchall()
+    assert sorted(want, key=str) == sorted(got, key=str)
