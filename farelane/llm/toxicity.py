@@ -5,9 +5,9 @@ the groups that toxic texts talk about and then marks neutral mentions of them.
 So for every training text that names a group, the same text with another group
 is compared, and differences between the two scores are penalised.
 
-Word statistics cover all labelled texts and pick the ``WORDS`` most telling
-words; their weights are fitted on at most ``FIT_ROWS`` texts, taken in hash
-order. Null and empty texts are scored by the share of toxic texts alone; so is
+The model is fitted on the texts of at most ``FIT_ROWS`` labels, taken in hash
+order. So many labels fit in every task, and only the texts they name are read on.
+The ``WORDS`` most telling words get a weight. Null and empty texts are scored by the share of toxic texts alone; so is
 every text when there are no labels. Repeated rows get equal scores.
 """
 
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.llm.tables import held_out, read_table, row_hash
+from farelane.llm.tables import held_out, read_table, row_hash, stored
 
 #: Words that name groups of people; within a line, one can stand for another.
 GROUPS = (
@@ -121,13 +121,20 @@ def toxicity_model(labelled: DataFrame, groups: Sequence[str] = GROUPS, most_wor
     def numbers(texts: pd.Series) -> pd.Series:
         return pd.Series([[number[w] for w in words_of(t) if w in number] for t in texts])
 
-    sample = labelled.select("text", "toxic", row_hash("text").alias("at")).orderBy("at").limit(fit_rows) if labelled.count() > fit_rows else labelled
-    rows = sample.select(F.pandas_udf(numbers, "array<int>")("text").alias("words"), "toxic").collect()
+    rows = labelled.select(F.pandas_udf(numbers, "array<int>")("text").alias("words"), "toxic", row_hash("text").alias("at"))
+    rows = rows.orderBy("at").limit(fit_rows).collect()
     toxic = np.array([r["toxic"] for r in rows], float)
     weights = fit([r["words"] for r in rows], toxic, [[number[w] for w in line] for line in swaps], len(words))
     return {w: float(v) for w, v in zip(words, weights)}, float(weights[-1])
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id: str = "doc_id", fit_rows: int = FIT_ROWS) -> DataFrame:
+    """``text`` and ``toxic`` for at most ``fit_rows`` labelled ids. Of several labels for one id, toxic wins."""
+    labels = labels.where("toxic in (0, 1)").groupBy(id).agg(F.max("toxic").alias("toxic"))
+    few = labels.orderBy(row_hash(id), id).limit(fit_rows)
+    return stored(docs.join(F.broadcast(few), id).select("text", "toxic"), "labelled-texts")
+
+
 def toxicity(text: str | Column, model: tuple[dict[str, float], float]) -> Column:
     """Probability that a text is toxic."""
     weights, constant = model
@@ -142,8 +149,7 @@ def toxicity(text: str | Column, model: tuple[dict[str, float], float]) -> Colum
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside the held-out fifth."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, sf_dir, "labels").where("toxic in (0, 1)").where(~held_out("doc_id", 5))
-    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity_model(docs.join(labels, "doc_id").select("text", "toxic"))
+    labels = read_table(spark, sf_dir, "labels").where(~held_out("doc_id", 5))
+    model = toxicity_model(labelled_texts(docs, labels))
     scored = docs.select("doc_id", held_out("doc_id", 5).alias("held_out"), toxicity("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
