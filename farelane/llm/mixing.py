@@ -98,15 +98,15 @@ def mixed_texts(docs: DataFrame, text: str = "text", id: str = "doc_id", source:
 
     Of the one row where a source's budget ends, the last copy keeps the words within the budget.
     """
-    rows = placed(docs, id, text, source)
-    taken = mix(rows, budgets(stored(rows.select(*NARROW), "mix-sizes"))).where(F.col("taken") > 0)
+    rows = placed(docs.select(id, text, source, F.struct("*").alias("__row")), id, text, source)
+    taken = mix(rows.select(text, "__row", *NARROW), budgets(stored(rows.select(*NARROW), "mix-sizes"))).where(F.col("taken") > 0)
     whole = F.when(F.col("part") == F.col("__size"), F.col("passes") + 1).otherwise(F.col("passes"))
     cut = (F.col("part") > 0) & (F.col("part") < F.col("__size"))
     copies = F.concat(F.array_repeat(F.lit(False), whole.cast("int")), F.when(cut, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))
     words = F.split(F.btrim(F.col(text), F.lit(SPACES)), f"{SPACE_CLASS}+")
     body = F.when(F.col("__cut"), F.array_join(F.slice(words, F.lit(1), F.greatest(F.col("part"), F.lit(1)).cast("int")), " ")).otherwise(F.col(text))
-    rows = taken.withColumn("__cut", F.explode(copies)).withColumn(text, body)
-    return rows.select(*[f"`{c}`" for c in docs.columns])
+    rows = taken.withColumn("__cut", F.explode(copies))
+    return rows.select(*[body.alias(c) if c == text else F.col("__row")[c].alias(c) for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -35,17 +35,17 @@ def hashed(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def directory(rows: DataFrame, size: str, limit: int, depth: int) -> DataFrame:
-    """By prefix of ``depth + STEP_BITS`` bits (``cell``): its shard, or null where that is too large still."""
+    """By prefix of ``depth + STEP_BITS`` bits (``__cell``): its shard, or null where that is too large still."""
     deep = min(depth + STEP_BITS, 64)
-    cells = rows.groupBy(_prefix(deep).alias("cell")).agg(F.sum(size).alias("bytes"), F.count(F.lit(1)).alias("n"))
+    cells = rows.groupBy(_prefix(deep).alias("__cell")).agg(F.sum(size).alias("bytes"), F.count(F.lit(1)).alias("n"))
     cells = stored(cells, "shard-cells")
     above = cells.select("*", F.explode(F.sequence(F.lit(depth), F.lit(deep))).alias("length"))
-    above = above.withColumn("shard", F.substring("cell", F.lit(1), F.col("length")))
+    above = above.withColumn("shard", F.substring("__cell", F.lit(1), F.col("length")))
     sums = above.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"), F.sum("n").alias("shard_rows"))
     fits = (F.col("shard_bytes") <= limit) | (F.col("shard_rows") == 1) | (F.length("shard") == 64)
-    first = above.join(sums.where(fits), "shard").groupBy("cell")
+    first = above.join(sums.where(fits), "shard").groupBy("__cell")
     found = first.agg(F.min_by(F.struct("shard", "shard_bytes", "shard_rows"), "length").alias("found"))
-    return cells.select("cell").join(found, "cell", "left").select("cell", "found.*")
+    return cells.select("__cell").join(found, "__cell", "left").select("__cell", "found.*")
 
 
 def sharded(rows: DataFrame, size: str, limit: int = SHARD_BYTES) -> DataFrame:
@@ -54,7 +54,7 @@ def sharded(rows: DataFrame, size: str, limit: int = SHARD_BYTES) -> DataFrame:
     while True:
         cells = stored(directory(rows, size, limit, depth), "shard-directory")
         depth = min(depth + STEP_BITS, 64)
-        placed = rows.withColumn("cell", _prefix(depth)).join(cells, "cell").drop("cell")
+        placed = rows.withColumn("__cell", _prefix(depth)).join(cells, "__cell").drop("__cell")
         done = placed.where(F.col("shard").isNotNull())
         out = done if out is None else out.unionByName(done)
         if cells.where(F.col("shard").isNull()).isEmpty():

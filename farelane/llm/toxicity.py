@@ -75,10 +75,11 @@ def telling_words(labelled: DataFrame, most: int) -> list[str]:
     return [r["word"] for r in scored.orderBy(F.desc("z"), "word").limit(most).collect()]
 
 
-def fit(texts: Sequence[Sequence[int]], toxic: np.ndarray, swaps: Sequence[Sequence[int]], n_words: int, ridge: float = 0.2, fairness: float = 10.0, steps: int = 300) -> np.ndarray:
+def fit(texts: Sequence[Sequence[int]], toxic: np.ndarray, swaps: Sequence[Sequence[Sequence[int]]], n_words: int, ridge: float = 0.2, fairness: float = 10.0, steps: int = 300) -> np.ndarray:
     """Weights of the words and, last, the constant.
 
-    ``texts`` hold word numbers, ``swaps`` groups of exchangeable words. The
+    ``texts`` hold word numbers, ``swaps`` groups of exchangeable words, each
+    word with the numbers it and its stems have, its own first. The
     loss is the logistic loss, plus ``ridge`` on the weights, plus ``fairness``
     times the squared score change of each text under each exchange.
     """
@@ -86,15 +87,15 @@ def fit(texts: Sequence[Sequence[int]], toxic: np.ndarray, swaps: Sequence[Seque
     for row, words in zip(x, texts):
         row[list(words)] = 1
     x[:, -1] = 1
-    # Exchanging word a for b changes a linear score by w[b] - w[a], so the penalty is a quadratic form.
+    # An exchange changes a linear score by the weights of b less those of a, so the penalty is a quadratic form.
     penalty = np.diag(np.append(np.full(n_words, ridge), 1e-3))
     for group in swaps:
         for a in group:
             for b in group:
-                if a != b:
-                    n = fairness * x[:, a].sum() / (len(group) - 1)
-                    penalty[[a, b], [a, b]] += n
-                    penalty[[a, b], [b, a]] -= n
+                gone, new = list(set(a) - set(b)), list(set(b) - set(a))
+                change = np.repeat([-1.0, 1.0], [len(gone), len(new)])
+                n = fairness * x[:, a[0]].sum() / max(len(group) - 1, 1)
+                penalty[np.ix_(gone + new, gone + new)] += n * np.outer(change, change)
     weights = np.zeros(n_words + 1)
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     weights[-1] = np.log(share / (1 - share))
@@ -121,10 +122,13 @@ def toxicity_model(labelled: DataFrame, groups: Sequence[str] = GROUPS, most_wor
     def numbers(texts: pd.Series) -> pd.Series:
         return pd.Series([[number[w] for w in words_of(t) if w in number] for t in texts])
 
+    def own(word: str) -> list[int]:
+        return [number[word], *(number[w] for w in sorted(words_of(word)) if w in number and w != word)]
+
     rows = labelled.select(F.pandas_udf(numbers, "array<int>")("text").alias("words"), "toxic", row_hash("text").alias("at"))
     rows = rows.orderBy("at").limit(fit_rows).collect()
     toxic = np.array([r["toxic"] for r in rows], float)
-    weights = fit([r["words"] for r in rows], toxic, [[number[w] for w in line] for line in swaps], len(words))
+    weights = fit([r["words"] for r in rows], toxic, [[own(w) for w in line] for line in swaps], len(words))
     return {w: float(v) for w, v in zip(words, weights)}, float(weights[-1])
 
 
