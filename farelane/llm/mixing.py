@@ -81,7 +81,8 @@ def budgets(rows: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int = 3
         F.col("__place").alias("end_place"),
         F.floor((F.col("__rest") - F.col("__before")) / F.col("copies")).cast("long").alias("end_words"),
     )
-    return plan.drop("__rest").join(ends, same, "left").drop("__of")
+    # Stored, the plan has a known size: Spark sends it to the rows while it is small.
+    return stored(plan.drop("__rest").join(ends, same, "left").drop("__of"), "mix-plan")
 
 
 def mix(rows: DataFrame, plan: DataFrame) -> DataFrame:
