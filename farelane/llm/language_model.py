@@ -39,7 +39,7 @@ from farelane.llm.succinct import Level
 from farelane.llm.tables import held_out, read_table, stored
 
 U = np.uint64
-BLOCK_TOKENS, SHARD_TOKENS = 1 << 20, 1 << 22
+BLOCK_TOKENS, SHARD_TOKENS = 1 << 21, 1 << 22
 FREQUENT, SLICES = 0.001, 64
 STEPS = 8
 """Steps of the quantised counts per doubling."""
@@ -126,11 +126,15 @@ class Block:
 
 
 def _dealt(context: np.ndarray, word: np.ndarray, last: np.ndarray, often: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shard of each n-gram, and the order by shard, context and word."""
+    """The shard of each n-gram, and the order by shard and context. N-grams of one context come in one run."""
     part = np.where(np.isin(last, often), word % U(SLICES) + U(1), U(0))
     mixed = (context + part) * U(0x9E3779B97F4A7C15)
     shard = ((mixed ^ mixed >> U(32)) * U(0xD6E8FEB86659FD93) >> U(33)) % U(shards)
-    return shard, np.lexsort((word, context, shard))
+    runs = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (shard[1:] != shard[:-1])))
+    sizes = np.diff(np.append(runs, len(context)))
+    by = np.lexsort((context[runs], shard[runs]))  # far fewer than the n-grams
+    sizes = sizes[by]
+    return shard, np.repeat(runs[by] - (np.cumsum(sizes) - sizes), sizes) + np.arange(len(context))
 
 
 def _ask(order: int, shards: int, often: np.ndarray):

@@ -99,7 +99,7 @@ class Level:
     @staticmethod
     def open(folder: str) -> Level:
         """The level with its files mapped into memory, so that only what lookups touch is read."""
-        read = lambda name: np.load(Path(folder, f"{name}.npy"), mmap_mode="r" if Path(folder, f"{name}.npy").stat().st_size > 4096 else None)
+        read = lambda name: np.asarray(np.load(Path(folder, f"{name}.npy"), mmap_mode="r" if Path(folder, f"{name}.npy").stat().st_size > 4096 else None))
         return Level(*(Ascending(read(f"{n}-low"), read(f"{n}-high")) for n in Level.PARTS), read("values"))
 
     def find(self, contexts: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> np.ndarray:
