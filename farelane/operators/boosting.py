@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from farelane.session import checkpoint_dir
+
 _G, _Y, _P, _NODE = "__g", "__y", "__p", "__node"
 _SCORE_DECIMALS = 6
 
@@ -149,14 +151,12 @@ def _running_sums(hist: DataFrame, edges: dict[int, list[float]]) -> DataFrame:
 def best_splits(
     hist: DataFrame,
     lam: float,
-    edges: dict[int, list[float]] | None = None,
+    edges: dict[int, list[float]],
 ) -> tuple[dict[int, dict], dict[int, tuple[float, int]]]:
     """Best candidate split per node, and (G, H) totals per node, from a gradient histogram.
 
-    Without ``edges`` the running sums use one window per (node, feature),
-    for histograms of checked, bounded size; with ``edges`` (from
-    :func:`value_edges`) they are computed bucket by bucket. Both give the
-    same result.
+    The running sums are computed bucket by bucket between ``edges`` (from
+    :func:`value_edges`), so no task gets all values of a feature.
     """
     totals = hist.groupBy(_NODE, "feature").agg(
         F.sum("G").alias("Gt"),
@@ -167,13 +167,7 @@ def best_splits(
     total_rows = totals.collect()
     node_totals = {r[_NODE]: (r["Gt"], r["Ht"]) for r in total_rows if r["feature"] == 0}
     small = hist.sparkSession.createDataFrame(total_rows, totals.schema)
-    if edges is None:
-        upto = Window.partitionBy(_NODE, "feature").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-        sums = hist.where(F.col("value").isNotNull()).select(
-            "*", F.sum("G").over(upto).alias("cumG"), F.sum("H").over(upto).alias("cumH")
-        )
-    else:
-        sums = _running_sums(hist, edges)
+    sums = _running_sums(hist, edges)
     cands = sums.join(F.broadcast(small), [_NODE, "feature"])
     lam_ = F.lit(float(lam))
     parent = F.col("Gt") * F.col("Gt") / (F.col("Ht") + lam_)
@@ -223,12 +217,10 @@ class RegularisedBoosting:
         max_bins: int | None = None,
         buckets: int = 256,
         checkpoint_every: int = 10,
-        single_task_rows: int = 2_000_000,
     ):
         self.features, self.label = list(features), label
         self.rounds, self.depth, self.eta, self.lam, self.gamma = rounds, depth, eta, lam, gamma
         self.max_bins, self.buckets, self.checkpoint_every = max_bins, buckets, checkpoint_every
-        self.single_task_rows = single_task_rows
 
     def _prepare(self, df: DataFrame) -> DataFrame:
         cols = [F.nanvl(F.col(f).cast("double"), F.lit(None).cast("double")).alias(f"__f{i}") for i, f in enumerate(self.features)]
@@ -254,6 +246,7 @@ class RegularisedBoosting:
 
     def fit(self, df: DataFrame) -> BoostedModel:
         self._edges: dict[int, list[float]] | None = None
+        checkpoint_dir(df.sparkSession)
         data = self._prepare(df).persist()
         try:
             base = data.agg(F.avg(_Y)).first()[0]
@@ -289,11 +282,10 @@ class RegularisedBoosting:
                 break
             rows = frame.withColumn(_NODE, node_expr).where(F.col(_NODE).isin(sorted(active)))
             hist = gradient_histogram(rows, n).persist()
-            large = hist.count() > self.single_task_rows
-            if large and self._edges is None:
+            if self._edges is None:
                 self._edges = value_edges(hist, self.buckets)
             try:
-                splits, node_totals = best_splits(hist, self.lam, self._edges if large else None)
+                splits, node_totals = best_splits(hist, self.lam, self._edges)
             finally:
                 hist.unpersist()
             next_active = set()

@@ -36,28 +36,21 @@ from farelane.functions.time import nan_to_null, present
 MISSING_SENTINEL = -1.0e30
 
 
-class _OneHotParams(HasInputCol, HasOutputCol):
-    maxCategories = Param(
-        Params._dummy(), "maxCategories", "fail when a column has more distinct values", TypeConverters.toInt
-    )
+class OneHotCategories(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Learn the categories of ``inputCol``: distinct non-null values ascending, then null if seen.
 
-
-class OneHotCategories(Estimator, _OneHotParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Learn the categories of ``inputCol``: distinct non-null values ascending, then null if seen."""
+    For columns with few different values: each one becomes a slot of every row's features.
+    """
 
     @keyword_only
-    def __init__(self, *, inputCol: str | None = None, outputCol: str | None = None, maxCategories: int = 10_000):
+    def __init__(self, *, inputCol: str | None = None, outputCol: str | None = None):
         super().__init__()
-        self._setDefault(maxCategories=10_000)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "OneHotCategoriesModel":
         col = self.getInputCol()
-        limit = self.getOrDefault(self.maxCategories)
-        values = [r[0] for r in dataset.select(col).distinct().limit(limit + 2).collect()]
+        values = [r[0] for r in dataset.select(col).distinct().collect()]
         present_values = sorted(v for v in values if v is not None)
-        if len(present_values) > limit:
-            raise ValueError(f"column {col!r} has more than {limit} distinct values")
         model = OneHotCategoriesModel(
             inputCol=col,
             outputCol=self.getOutputCol(),
@@ -67,7 +60,7 @@ class OneHotCategories(Estimator, _OneHotParams, DefaultParamsReadable, DefaultP
         return self._copyValues(model)
 
 
-class OneHotCategoriesModel(Model, _OneHotParams, DefaultParamsReadable, DefaultParamsWritable):
+class OneHotCategoriesModel(Model, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     categories = Param(Params._dummy(), "categories", "JSON list of the learned values", TypeConverters.toString)
     nullSlot = Param(Params._dummy(), "nullSlot", "whether null has a slot of its own", TypeConverters.toBoolean)
 
@@ -79,10 +72,9 @@ class OneHotCategoriesModel(Model, _OneHotParams, DefaultParamsReadable, Default
         outputCol: str | None = None,
         categories: str = "[]",
         nullSlot: bool = False,
-        maxCategories: int = 10_000,
     ):
         super().__init__()
-        self._setDefault(categories="[]", nullSlot=False, maxCategories=10_000)
+        self._setDefault(categories="[]", nullSlot=False)
         self._set(**self._input_kwargs)
 
     def values(self) -> list:

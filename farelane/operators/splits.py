@@ -1,18 +1,13 @@
 """Seeded, exact-size splits that do not depend on partitioning or row order.
 
-Rows are ordered by ``md5('<seed>:' || key)``. Instead of a global window
-(one task for the whole table), the order is cut in two aggregate passes:
-
-1. count rows per hash-prefix bucket (a map-side combined aggregate of at
-   most ``2**20`` rows);
-2. on the Spark driver, turn the counts into running offsets and find the
-   at most two buckets that a cut falls inside.
-
-Rows of every other bucket get their split from the bucket alone, with no
-shuffle. Only the distinct keys of a straddling bucket, about
-``n / buckets`` of them, are ranked with a window inside that bucket; copies
-of one key are counted before the window, so a key repeated across a large
-share of the table never lands in a single task.
+Rows are ordered by ``md5('<seed>:' || key)``. A cut in that order is found by
+counting rows per digest prefix, then per longer prefix inside the one group the
+cut falls in, until that group holds a single key; no row moves for it. Each row
+is then labelled by comparing its digest with the cuts: one scan, no join.
+
+Only where a cut falls among the copies of one key are rows told apart by place.
+Those copies are written once to the checkpoint folder and numbered there, where
+their order is fixed.
 """
 
 from __future__ import annotations
@@ -22,14 +17,13 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-_HASH = "__split_hash"
+from farelane.session import checkpoint_dir
+
 _DIGEST = "__split_digest"
-_BUCKET = "__split_bucket"
-_HASH_BITS = 60
-_MIN_BITS, _MAX_BITS = 8, 20
-_TARGET_BUCKET_ROWS = 200_000
+_DIGITS = 4
+"""Hexadecimal digits by which a prefix grows: at most 65,536 counts reach the Spark driver at once."""
+_MICROS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def _exact(x: float) -> Fraction:
@@ -73,12 +67,28 @@ def _key_text(df: DataFrame, key: list[str] | tuple[str, ...] | None) -> Column:
     cols = list(key) if key else df.columns
     if len(cols) == 1:
         return F.coalesce(F.col(cols[0]).cast("string"), F.lit("\u0000"))
-    return F.to_json(F.struct(*[F.col(c) for c in cols]))
+    return F.to_json(F.struct(*[F.col(c) for c in cols]), _MICROS)
+
+
+def _groups(keyed: DataFrame, prefix: str) -> list:
+    """Rows per digest prefix one step longer than ``prefix``, in order, and whether it holds a single key."""
+    longer = F.substring(_DIGEST, 1, len(prefix) + _DIGITS).alias("prefix")
+    counts = keyed.where(F.col(_DIGEST).startswith(prefix)).groupBy(longer)
+    return sorted(counts.agg(F.count(F.lit(1)).alias("n"), F.min(_DIGEST).alias("low"), F.max(_DIGEST).alias("high")).collect())
 
 
-def _keyed(df: DataFrame, key, seed: int) -> DataFrame:
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), _key_text(df, key)))
-    return df.withColumn(_DIGEST, digest).withColumn(_HASH, F.conv(F.substring(digest, 1, 15), 16, 10).cast("long"))
+def _find_cut(keyed: DataFrame, groups: list, rows: int) -> tuple[str | None, int]:
+    """The digest before which ``rows`` rows end, and how many copies of that digest still belong to them."""
+    while True:
+        for g in groups:
+            if rows < g["n"]:
+                break
+            rows -= g["n"]
+        else:
+            return None, 0
+        if rows == 0 or g["low"] == g["high"]:
+            return g["low"], rows
+        groups = _groups(keyed, g["prefix"])
 
 
 def assign_by_rank(
@@ -88,7 +98,6 @@ def assign_by_rank(
     key: list[str] | tuple[str, ...] | None = None,
     seed: int = 42,
     out: str = "split",
-    n: int | None = None,
 ) -> DataFrame:
     """Label the first ``cuts[0][1]`` rows of the seeded order ``cuts[0][0]``, the next
     ``cuts[1][1]`` rows ``cuts[1][0]``, and so on; every other row gets ``rest``.
@@ -96,117 +105,45 @@ def assign_by_rank(
     ``key`` names the columns that identify a row (all columns by default);
     rows with equal keys must be interchangeable copies.
     """
-    if n is None:
-        n = df.count()
-    bits = min(_MAX_BITS, max(_MIN_BITS, math.ceil(math.log2(max(n, 1) / _TARGET_BUCKET_ROWS + 1))))
-    keyed = _keyed(df, key, seed).withColumn(_BUCKET, F.shiftright(F.col(_HASH), _HASH_BITS - bits))
-    counts = sorted((r[0], r[1]) for r in keyed.groupBy(_BUCKET).count().collect())
+    keyed = _keyed(df, key, seed)
+    return _label(keyed, _groups(keyed, ""), cuts, rest, out)
 
-    bounds, total = [], 0
-    for label, size in cuts:
-        total += size
-        bounds.append((label, total))
-
-    offsets: dict[int, int] = {}
-    straddling: set[int] = set()
-    first_after: list[int | None] = []
-    running = 0
-    starts = []
-    for bucket, cnt in counts:
-        starts.append((bucket, running, cnt))
-        offsets[bucket] = running
-        running += cnt
-    for _, cut in bounds:
-        b_after = None
-        for bucket, start, cnt in starts:
-            if start + cnt > cut:
-                b_after = bucket
-                if start < cut:
-                    straddling.add(bucket)
-                break
-        first_after.append(b_after)
-
-    bucket = F.col(_BUCKET)
-    label_expr: Column | None = None
-    for (label, _), b_after in zip(bounds, first_after):
-        if b_after is None:
-            cond = F.lit(True)
-        else:
-            cond = bucket < F.lit(b_after)
-        label_expr = F.when(cond, F.lit(label)) if label_expr is None else label_expr.when(cond, F.lit(label))
-    label_expr = label_expr.otherwise(F.lit(rest))
 
-    hidden = [_DIGEST, _HASH, _BUCKET]
-    if not straddling:
-        return keyed.withColumn(out, label_expr).drop(*hidden)
+def _keyed(df: DataFrame, key: list[str] | tuple[str, ...] | None, seed: int) -> DataFrame:
+    return df.withColumn(_DIGEST, F.md5(F.concat(F.lit(f"{seed}:"), _key_text(df, key))))
 
-    in_straddle = bucket.isin(sorted(straddling))
-    plain = keyed.where(~in_straddle).withColumn(out, label_expr)
-    edge = _label_straddling(keyed.where(in_straddle), offsets, straddling, bounds, rest, out)
-    return plain.unionByName(edge).drop(*hidden)
 
-
-_PID = "__split_pid"
-_START = "__split_start"
-_COPIES = "__split_copies"
-
-
-def _label_at(position: Column, bounds: list[tuple[str, int]], rest: str) -> Column:
-    expr: Column | None = None
-    for label, cut in bounds:
-        cond = position < F.lit(cut)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(rest))
-
-
-def _label_straddling(
-    edge: DataFrame, offsets: dict[int, int], straddling: set[int], bounds: list[tuple[str, int]], rest: str, out: str
-) -> DataFrame:
-    """Label the rows of the buckets that a cut falls inside.
-
-    Distinct keys, not rows, are ranked: copies of a key are first counted
-    (combined map-side), so the window over a bucket holds one row per key
-    however many copies a key has. A key whose copies all fall on one side
-    of every cut takes the label of its first position. Copies of the at
-    most one key per cut whose range a cut splits are interchangeable; they
-    are numbered within each (input partition, key) group, whose sizes are
-    fixed by the input, so exactly the right number land on each side
-    without gathering the key's copies into one task.
-    """
-    bucket = F.col(_BUCKET)
-    base = F.lit(0).cast("long")
-    for b in sorted(straddling):
-        base = F.when(bucket == F.lit(b), F.lit(offsets[b])).otherwise(base)
-    per_key = edge.groupBy(_BUCKET, _DIGEST).agg(F.count(F.lit(1)).alias(_COPIES))
-    earlier = Window.partitionBy(_BUCKET).orderBy(_DIGEST).rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_key.select(_DIGEST, _COPIES, (base + F.coalesce(F.sum(_COPIES).over(earlier), F.lit(0))).alias(_START))
-
-    crossing = F.lit(False)
-    for _, cut in bounds:
-        crossing = crossing | ((F.col(_START) < F.lit(cut)) & (F.col(_START) + F.col(_COPIES) > F.lit(cut)))
-    split_keys = [r[0] for r in starts.where(crossing).select(_DIGEST).collect()]
-
-    whole = edge.join(starts.drop(_COPIES), _DIGEST).withColumn(out, _label_at(F.col(_START), bounds, rest))
-    if not split_keys:
-        return whole.drop(_START)
-
-    is_split = F.col(_DIGEST).isin(split_keys)
-    whole = whole.where(~is_split).drop(_START)
-    hot = edge.where(is_split).withColumn(_PID, F.spark_partition_id())
-    per_part = hot.groupBy(_PID, _DIGEST).agg(F.count(F.lit(1)).alias(_COPIES))
-    earlier_parts = Window.partitionBy(_DIGEST).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    part_start = (
-        per_part.join(starts.where(crossing).select(_DIGEST, _START), _DIGEST)
-        .select(_PID, _DIGEST, (F.col(_START) + F.coalesce(F.sum(_COPIES).over(earlier_parts), F.lit(0))).alias("__split_part_start"))
-    )
-    within = Window.partitionBy(_PID, _DIGEST).orderBy(F.lit(0))
-    position = F.col("__split_part_start") + F.row_number().over(within) - F.lit(1)
-    parts = (
-        hot.join(part_start, [_PID, _DIGEST])
-        .withColumn(out, _label_at(position, bounds, rest))
-        .drop(_PID, "__split_part_start")
-    )
-    return whole.unionByName(parts)
+def _label(keyed: DataFrame, groups: list, cuts: list[tuple[str, int]], rest: str, out: str) -> DataFrame:
+    ends, total = [], 0
+    for label, size in cuts:
+        total += size
+        ends.append((label, *_find_cut(keyed, groups, total)))
+
+    def labelled(before) -> Column:
+        expr = F.lit(rest)
+        for label, digest, copies in reversed(ends):
+            expr = F.when(F.lit(True) if digest is None else before(digest, copies), F.lit(label)).otherwise(expr)
+        return expr
+
+    divided = sorted({digest for _, digest, copies in ends if copies})
+    whole = keyed.where(~F.col(_DIGEST).isin(divided)) if divided else keyed
+    result = whole.withColumn(out, labelled(lambda digest, copies: F.col(_DIGEST) < digest))
+    for own in divided:
+        checkpoint_dir(keyed.sparkSession)
+        frozen = keyed.where(F.col(_DIGEST) == own).checkpoint()
+        sizes = {r[0]: r[1] for r in frozen.groupBy(F.spark_partition_id()).count().collect()}
+        starts = [0]
+        for part in range(max(sizes)):
+            starts.append(starts[-1] + sizes.get(part, 0))
+        # The low 33 bits of the id count the rows of a partition.
+        within = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+        place = F.get(F.lit(starts).cast("array<bigint>"), F.spark_partition_id()) + within
+        numbered = frozen.withColumn("__split_place", place)
+        numbered = numbered.withColumn(
+            out, labelled(lambda digest, copies: F.col("__split_place") < copies if digest == own else F.lit(own < digest))
+        )
+        result = result.unionByName(numbered.drop("__split_place"))
+    return result.drop(_DIGEST)
 
 
 def three_way_split(
@@ -219,11 +156,13 @@ def three_way_split(
 ) -> DataFrame:
     """Add ``split`` in {'train', 'validation', 'test'} with exact sizes; ratios are checked first."""
     check_ratios(ratios)
-    n = df.count()
+    keyed = _keyed(df, key, seed)
+    groups = _groups(keyed, "")
+    n = sum(g["n"] for g in groups)
     train, val, test = split_sizes(n, ratios, mode)
     if train <= 0:
         raise ValueError(f"the training split would be empty ({n} rows, ratios {ratios})")
-    return assign_by_rank(df, [("test", test), ("validation", val)], "train", key=key, seed=seed, out=out, n=n)
+    return _label(keyed, groups, [("test", test), ("validation", val)], "train", out)
 
 
 def holdout(
@@ -236,7 +175,8 @@ def holdout(
     """Add boolean ``is_test``, true on exactly ``ceil(test_size * n)`` rows."""
     if not 0 < test_size < 1:
         raise ValueError(f"test_size must be in (0, 1), got {test_size}")
-    n = df.count()
-    k = math.ceil(_exact(test_size) * n)
-    tagged = assign_by_rank(df, [("test", k)], "rest", key=key, seed=seed, out="__holdout", n=n)
+    keyed = _keyed(df, key, seed)
+    groups = _groups(keyed, "")
+    k = math.ceil(_exact(test_size) * sum(g["n"] for g in groups))
+    tagged = _label(keyed, groups, [("test", k)], "rest", "__holdout")
     return tagged.withColumn(out, F.col("__holdout") == F.lit("test")).drop("__holdout")

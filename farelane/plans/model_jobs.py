@@ -17,11 +17,13 @@ from farelane.functions.metrics import regression_metric_columns
 from farelane.functions.time import present
 from farelane.operators.fare_model import DEFAULT_TREES
 from farelane.operators.features import with_time_features
+from farelane.operators.splits import three_way_split
 from farelane.plans.scoring import compare_predictions, score_by_uri, score_rows
 from farelane.plans.training import (
     TRIP_KEY,
     fit_model,
     fresh_root,
+    labeled,
     split_labeled,
     tracked_training_run as _tracked_run,
     train_and_publish,
@@ -42,7 +44,7 @@ def split_rows(spark: SparkSession, base: str, which: str) -> DataFrame:
 # -- fitting -------------------------------------------------------------------
 def fit_fare_model(spark: SparkSession, base: str, trees: int = DEFAULT_TREES) -> DataFrame:
     """Fit features and regressor on train rows; predict the validation split."""
-    s = split_labeled(trips(spark, base)).persist()
+    s = split_labeled(trips(spark, base))
     model = fit_model(s.where(F.col("split") == "train").drop("split"), trees=trees)
     val = s.where(F.col("split") == "validation").drop("split")
     return score_rows(model, val, keep=KEY + [LABEL]).select(*KEY, LABEL, "prediction")
@@ -50,7 +52,7 @@ def fit_fare_model(spark: SparkSession, base: str, trees: int = DEFAULT_TREES) -
 
 def gbt_regression(spark: SparkSession, base: str, trees: int = DEFAULT_TREES) -> DataFrame:
     """Boosted trees with the fare model's defaults, fitted on train rows; predict the test split."""
-    s = split_labeled(trips(spark, base)).persist()
+    s = split_labeled(trips(spark, base))
     model = fit_model(s.where(F.col("split") == "train").drop("split"), trees=trees)
     test = s.where(F.col("split") == "test").drop("split")
     return score_rows(model, test, keep=KEY + [LABEL]).select(*KEY, LABEL, "prediction")
@@ -63,7 +65,7 @@ def tracked_training_run(
     registry = Registry(spark, root or fresh_root(spark))
     run = _tracked_run(spark, registry, split_rows(spark, base, "train"), experiment, trees=trees)
     return registry.runs().where(F.col("run_id") == run.run_id).select(
-        "run_id", "experiment", "params", "metrics", "signature", "model_path"
+        "run_id", "experiment", "params", "metrics", "signature", F.lit(registry.model_location(run.model_path)).alias("model_path")
     )
 
 
@@ -74,7 +76,7 @@ def score_reloaded_model(spark: SparkSession, base: str, trees: int = DEFAULT_TR
     same rows in one pass, so repeated test rows stay separate rows and no
     join can pair copies with each other.
     """
-    s = split_labeled(trips(spark, base)).persist()
+    s = split_labeled(trips(spark, base))
     model = fit_model(s.where(F.col("split") == "train").drop("split"), trees=trees)
     path = scratch_path(spark, "model")
     model.write().save(path)
@@ -182,13 +184,9 @@ def _scored_split(spark: SparkSession, base: str, root: str, uri: str, which: st
 
 def validation_metrics(spark: SparkSession, base: str, root: str, uri: str) -> DataFrame:
     """Metrics of one version on the validation and the test split."""
-    parts = [
-        _scored_split(spark, base, root, uri, which).agg(*regression_metric_columns(LABEL, "prediction")).select(
-            F.lit(which).alias("split"), "*"
-        )
-        for which in ("validation", "test")
-    ]
-    return parts[0].unionByName(parts[1])
+    held_out = split_labeled(trips(spark, base)).where(F.col("split") != "train")
+    _, scored = score_by_uri(Registry(spark, root), uri, held_out)
+    return scored.groupBy("split").agg(*regression_metric_columns(LABEL, "prediction"))
 
 
 def residuals_by_hour(spark: SparkSession, base: str, root: str, uri: str) -> DataFrame:
@@ -212,13 +210,23 @@ def residuals_by_pickup_zip(spark: SparkSession, base: str, root: str, uri: str)
     )
 
 
-def unlabeled_rows(spark: SparkSession, base: str) -> int:
-    return trips(spark, base).where(~present(LABEL)).count()
+def residuals_by_distance_bin(spark: SparkSession, base: str, root: str, uri: str, bins: int = 256) -> DataFrame:
+    """Test-split error per trip-distance bin, cut at the quantile edges of all trips; missing distances form a group."""
+    distance = F.when(present("trip_distance"), F.col("trip_distance"))
+    shares = [k / bins for k in range(1, bins)]
+    edges = F.lit(trips(spark, base).agg(F.percentile_approx(distance, shares, 10_000)).first()[0] or []).cast("array<double>")
+    number = F.when(distance.isNotNull(), F.size(F.filter(edges, lambda e: e < distance)))
+    e = F.col("prediction") - F.col(LABEL)
+    errors = _scored_split(spark, base, root, uri, "test").groupBy(number.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(e).alias("mean_error"), F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse")
+    )
+    lower, upper = F.get(edges, F.col("bin") - 1), F.get(edges, F.col("bin"))
+    return errors.select("bin", lower.alias("lower"), upper.alias("upper"), "rows", "mean_error", "mae", "rmse")
 
 
 def holdout_predictions(trips_df: DataFrame, trees: int = 20, key: tuple[str, ...] = ("trip_id",)) -> DataFrame:
     """Split any trips frame 70/20/10 on ``key``, fit on train, and predict each test trip's fare."""
-    s = split_labeled(trips_df, key=key).persist()
-    model = fit_model(s.where(F.col("split") == "train").drop("split"), trees=trees)
+    s = three_way_split(trips_df, key=key)
+    model = fit_model(labeled(s.where(F.col("split") == "train").drop("split")), trees=trees)
     test = s.where(F.col("split") == "test").drop("split")
     return score_rows(model, test, keep=[*key, LABEL]).select(*key, LABEL, "prediction")

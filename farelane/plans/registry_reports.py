@@ -186,9 +186,16 @@ def promote_alias(spark: SparkSession, registry: Registry, name: str, alias: str
     return spark.createDataFrame([row], "name string, alias string, version bigint, seq bigint")
 
 
+def alias_rollback(spark: SparkSession, registry: Registry, name: str, alias: str) -> DataFrame:
+    """Append the alias change that undoes the latest one, and return it."""
+    row = registry.rollback_alias(name, alias)
+    return spark.createDataFrame([row], "name string, alias string, version bigint, seq bigint")
+
+
 __all__ = [
     "RegistryError",
     "alias_history",
+    "alias_rollback",
     "copy_registry",
     "experiment_summary",
     "latest_version_per_model",

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farelane.functions.metrics import regression_metric_columns
 from farelane.registry.store import Registry, ResolvedModel
@@ -13,7 +16,14 @@ from farelane.sources.tables import TRIP_SIGNATURE, conform
 _ROW = "__input_row"
 
 
-def score_rows(model: PipelineModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def signature_of(resolved: ResolvedModel) -> StructType:
+    """The input columns saved with a version; those of raw trips where none were saved."""
+    saved = json.loads(resolved.signature or "[]")
+    inputs = saved.get("inputs", []) if isinstance(saved, dict) else saved
+    return StructType.fromDDL(", ".join(f"`{c['name']}` {c['type']}" for c in inputs)) if inputs else TRIP_SIGNATURE
+
+
+def score_rows(model: PipelineModel, df: DataFrame, keep: list[str] | None = None, signature: StructType = TRIP_SIGNATURE) -> DataFrame:
     """Every input row with its columns unchanged (or only ``keep``), plus ``prediction``.
 
     The input row rides through the pipeline as one struct column, so the
@@ -22,14 +32,14 @@ def score_rows(model: PipelineModel, df: DataFrame, keep: list[str] | None = Non
     """
     cols = keep if keep is not None else df.columns
     carried = df.withColumn(_ROW, F.struct(*[F.col(c) for c in cols]))
-    model_input = conform(carried, TRIP_SIGNATURE, keep=[_ROW])
+    model_input = conform(carried, signature, keep=[_ROW])
     return model.transform(model_input).select(f"{_ROW}.*", F.col("prediction").cast("double").alias("prediction"))
 
 
 def score_by_uri(registry: Registry, uri: str, df: DataFrame, keep: list[str] | None = None) -> tuple[ResolvedModel, DataFrame]:
     """Resolve ``uri`` once, before any row is scored, then score ``df`` with that version."""
     resolved, model = registry.load(uri)
-    return resolved, score_rows(model, df, keep)
+    return resolved, score_rows(model, df, keep, signature_of(resolved))
 
 
 def compare_predictions(
@@ -37,26 +47,20 @@ def compare_predictions(
     refs: list[str],
     rows: DataFrame,
     label: str = "fare_amount",
-    key: tuple[str, ...] = ("trip_id", "ingest_ts"),
 ) -> DataFrame:
     """Score the same rows with several model URIs and report metrics per URI.
 
-    Every reference is resolved before any scoring starts. The rows are
-    scored by each model in turn over one persisted copy, and all metrics
-    come from one aggregate per model.
+    Every reference is resolved before any scoring starts. Each model adds a
+    prediction to the same rows, and one aggregate over them gives all metrics.
     """
     resolved = [registry.load(r) for r in refs]
-    spark = rows.sparkSession
-    base = rows.select(*key, label, *[c for c in TRIP_SIGNATURE.fieldNames() if c in rows.columns]).persist()
-    try:
-        out = []
-        for ref, (res, model) in zip(refs, resolved):
-            scored = score_rows(model, base, keep=list(key) + [label])
-            m = scored.agg(*regression_metric_columns(label, "prediction")).first()
-            out.append((ref, res.name, res.version, m["rows"], m["mse"], m["rmse"], m["mae"], m["r2"]))
-    finally:
-        base.unpersist()
-    return spark.createDataFrame(
+    scored = rows
+    for i, (res, model) in enumerate(resolved):
+        scored = score_rows(model, scored, signature=signature_of(res)).withColumnRenamed("prediction", f"__prediction_{i}")
+    metrics = [F.struct(*regression_metric_columns(label, f"__prediction_{i}")).alias(f"m{i}") for i in range(len(refs))]
+    found = scored.agg(*metrics).first() if refs else []
+    out = [(ref, res.name, res.version, m["rows"], m["mse"], m["rmse"], m["mae"], m["r2"]) for ref, (res, _), m in zip(refs, resolved, found)]
+    return rows.sparkSession.createDataFrame(
         out,
         "model_ref string, name string, version bigint, rows bigint, mse double, rmse double, mae double, r2 double",
     )

@@ -47,16 +47,8 @@ def split_labeled(
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a frame at least one partition per core before iterative fitting.
-
-    Large tables already have many partitions and are left alone; a small
-    file read as one row group is spread by a round-robin exchange.
-    """
-    spark = df.sparkSession
-    want = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    """Deal rows evenly to ``spark.sql.shuffle.partitions`` partitions, as a fit reads them many times."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def fit_model(
@@ -69,7 +61,7 @@ def fit_model(
 ) -> PipelineModel:
     """Fit the feature stages and the regressor on training rows only."""
     checkpoint_dir(train.sparkSession)
-    cached = spread(train).persist()
+    cached = spread(train.select(*TRIP_SIGNATURE.fieldNames(), label)).persist()
     try:
         return fare_pipeline(label, trees=trees, depth=depth, learning_rate=learning_rate, seed=seed).fit(cached)
     finally:

@@ -31,7 +31,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from farelane.session import join_path
+from farelane.session import join_path, path_exists
 
 RUNS_SCHEMA = StructType(
     [
@@ -110,7 +110,7 @@ def resolve_uri_frame(uris: DataFrame, versions: DataFrame, aliases: DataFrame)
         F.when(by_version, F.regexp_extract(u, _URI_VERSION, 1))
         .when(by_alias, F.regexp_extract(u, _URI_ALIAS, 1))
         .alias("name"),
-        F.when(by_version, F.regexp_extract(u, _URI_VERSION, 2).cast("long")).alias("asked_version"),
+        F.when(by_version, F.regexp_extract(u, _URI_VERSION, 2).try_cast("long")).alias("asked_version"),
         F.when(by_alias, F.regexp_extract(u, _URI_ALIAS, 2)).alias("alias"),
     )
     names = versions.select("name").distinct().withColumn("known_name", F.lit(True))
@@ -149,6 +149,7 @@ class ResolvedModel:
     version: int
     run_id: str
     model_path: str
+    signature: str | None = None
 
 
 def _now() -> dt.datetime:
@@ -167,10 +168,7 @@ class Registry:
         return join_path(self.root, *parts)
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(p))
+        return path_exists(self.spark, path)
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
         path = self._path(table)
@@ -223,7 +221,7 @@ class Registry:
         return 1 if top is None else int(top) + 1
 
     def publish(self, run_id: str, name: str) -> tuple[str, int, str]:
-        """Register a finished run's model as the next version of ``name``."""
+        """Register a finished run's saved model as the next version of ``name``."""
         check_model_name(name)
         run = (
             self.runs()
@@ -236,6 +234,9 @@ class Registry:
             raise RegistryError("unknown_run", f"no run {run_id!r}")
         if run[0]["status"] != "FINISHED" or run[0]["model_path"] is None:
             raise RegistryError("run_not_finished", f"run {run_id!r} has status {run[0]['status']} and no usable model")
+        location = self.model_location(run[0]["model_path"])
+        if not self._exists(location):
+            raise RegistryError("no_model", f"run {run_id!r}: saved model {location} does not exist")
         version = self.next_version(name)
         self._append("versions", [(name, version, run_id, _now(), "READY")], VERSIONS_SCHEMA)
         return name, version, run_id
@@ -255,6 +256,14 @@ class Registry:
         self._append("aliases", [(name, alias, int(version), seq, _now())], ALIASES_SCHEMA)
         return name, alias, int(version), seq
 
+    def rollback_alias(self, name: str, alias: str) -> tuple[str, str, int, int]:
+        """Point ``alias`` back at the version it had before its latest change, by appending a change."""
+        log = self.aliases().where((F.col("name") == F.lit(name)) & (F.col("alias") == F.lit(alias)))
+        latest = log.select("seq", "version").distinct().orderBy(F.desc("seq")).limit(2).collect()
+        if len(latest) < 2 or latest[1]["version"] is None:
+            raise RegistryError("no_earlier_version", f"{name}@{alias} has no earlier version to return to")
+        return self.set_alias(name, alias, latest[1]["version"])
+
     # -- reads -------------------------------------------------------------
     def resolve_frame(self, uris: list[str]) -> DataFrame:
         frame = self.spark.createDataFrame([(u,) for u in uris], "uri string")
@@ -269,7 +278,7 @@ class Registry:
             self.versions()
             .where((F.col("name") == F.lit(row["name"])) & (F.col("version") == F.lit(row["version"])))
             .select("run_id")
-            .join(self.runs().select("run_id", "model_path"), "run_id", "left")
+            .join(self.runs().select("run_id", "model_path", "signature"), "run_id", "left")
             .first()
         )
         if run is None or run["model_path"] is None:
@@ -277,7 +286,7 @@ class Registry:
         location = self.model_location(run["model_path"])
         if not self._exists(location):
             raise RegistryError("no_model", f"{uri}: saved model {location} does not exist")
-        return ResolvedModel(uri, row["name"], int(row["version"]), run["run_id"], location)
+        return ResolvedModel(uri, row["name"], int(row["version"]), run["run_id"], location, run["signature"])
 
     def load(self, uri: str):
         from pyspark.ml import PipelineModel

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
     DataType,
-    DecimalType,
     DoubleType,
     FloatType,
     IntegerType,
@@ -69,7 +68,7 @@ def load_trip_table(spark: SparkSession, path: str, label: str | None = LABEL, f
 
 
 _INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
-_FLOATING = (FloatType, DoubleType, DecimalType)
+_FLOATING = (FloatType, DoubleType)
 
 
 def conform(df: DataFrame, signature: StructType, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:

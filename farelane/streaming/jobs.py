@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from farelane.functions.time import present
-from farelane.plans.scoring import score_rows
+from farelane.plans.scoring import score_rows, signature_of
 from farelane.registry.store import Registry, model_uri
-from farelane.session import join_path
+from farelane.session import join_path, path_exists
 from farelane.sources.tables import LABEL, PICKUP
 
 
@@ -42,13 +42,12 @@ def pinned_model_uri(spark: SparkSession, registry: Registry, uri: str, checkpoi
     changes the predictions of a running or resumed stream.
     """
     pin = join_path(checkpoint, "_pinned_model")
-    try:
+    if path_exists(spark, join_path(pin, "_SUCCESS")):
         return spark.read.text(pin).first()[0]
-    except Exception:
-        resolved = registry.resolve(uri)
-        pinned = model_uri(resolved.name, version=resolved.version)
-        spark.createDataFrame([(pinned,)], "value string").coalesce(1).write.mode("overwrite").text(pin)
-        return pinned
+    resolved = registry.resolve(uri)
+    pinned = model_uri(resolved.name, version=resolved.version)
+    spark.createDataFrame([(pinned,)], "value string").coalesce(1).write.mode("overwrite").text(pin)
+    return pinned
 
 
 def start_scoring_stream(
@@ -64,8 +63,8 @@ def start_scoring_stream(
 ) -> StreamingQuery:
     """Score every arriving trip with the pinned version; each row reaches the sink once."""
     pinned = pinned_model_uri(spark, registry, uri, checkpoint)
-    _, model = registry.load(pinned)
-    scored = score_rows(model, trip_stream(spark, source, schema, max_files_per_trigger))
+    resolved, model = registry.load(pinned)
+    scored = score_rows(model, trip_stream(spark, source, schema, max_files_per_trigger), signature=signature_of(resolved))
     return _write(scored, sink, checkpoint, available_now).start()
 
 
@@ -165,11 +164,12 @@ def hourly_counts_watermarked(trips: DataFrame, lateness: str = "2 hours") -> Da
     """Hourly pickup counts; a window is final once the watermark passes its end plus ``lateness``.
 
     Rows whose window is already final when they arrive are dropped.
-    Watermarks need a zoned timestamp, so a wall-clock pickup column is read
-    in the session time zone and the window bounds are turned back into
-    wall-clock values on output.
+    Watermarks need a zoned timestamp, so the wall clock is read as UTC, which
+    has every hour once, and the window bounds are turned back the same way.
     """
-    event = F.col(PICKUP).cast("timestamp")
+    p = F.col(PICKUP)
+    event = F.make_timestamp(F.year(p), F.month(p), F.dayofmonth(p), F.hour(p), F.minute(p), F.extract(F.lit("SECOND"), p), F.lit("UTC"))
+    clock = "TIMESTAMP_NTZ'1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds({}))"
     return (
         trips.where(F.col(PICKUP).isNotNull())
         .withColumn("_event_time", event)
@@ -177,8 +177,8 @@ def hourly_counts_watermarked(trips: DataFrame, lateness: str = "2 hours") -> Da
         .groupBy(F.window("_event_time", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("trips"))
         .select(
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+            F.expr(clock.format("w.start")).alias("window_start"),
+            F.expr(clock.format("w.end")).alias("window_end"),
             "trips",
         )
     )

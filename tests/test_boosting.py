@@ -49,12 +49,12 @@ def data(seed=0, n=300):
     return X, y
 
 
-@pytest.mark.parametrize("large", [False, True], ids=["one-window", "bucketed"])
-def test_stumps_match_brute_force(spark, large):
+@pytest.mark.parametrize("buckets", [2, 256])
+def test_stumps_match_brute_force(spark, buckets):
     X, y = data()
     rows = [tuple(None if np.isnan(v) else float(v) for v in x) + (float(t),) for x, t in zip(X, y)]
     df = spark.createDataFrame(rows, "a double, b double, c double, y double")
-    booster = RegularisedBoosting(["a", "b", "c"], "y", rounds=3, depth=1, eta=0.3, lam=1.0, single_task_rows=0 if large else 10**9)
+    booster = RegularisedBoosting(["a", "b", "c"], "y", rounds=3, depth=1, eta=0.3, lam=1.0, buckets=buckets)
     model = booster.fit(df)
     got = np.array([r[0] for r in model.transform(df).select("prediction").collect()])
     want = brute_force(X, y, rounds=3, eta=0.3, lam=1.0)

@@ -57,3 +57,45 @@ def test_resolve_frame_explains_failures(registry):
     assert out["models:/prod.ml.fare@Champion"]["version"] == 1
     assert out["models:/prod.ml.fare/5"]["error"] is not None
     assert out["not-a-uri"]["error"] is not None
+
+
+def test_publish_refuses_a_run_without_a_saved_model(registry):
+    registry.record_run("r4", "/exp", dt.datetime(2025, 1, 1), {}, {}, "{}", "models/r4")
+    with pytest.raises(RegistryError, match="no_model"):
+        registry.publish("r4", "prod.ml.fare")
+
+
+def test_a_version_number_too_long_to_exist_is_unknown(registry):
+    registry.publish("r1", "prod.ml.fare")
+    row = registry.resolve_frame(["models:/prod.ml.fare/12345678901234567890123"]).first()
+    assert (row["version"], row["error"]) == (None, "unknown_version")
+
+
+def test_rollback_restores_the_version_before_the_latest_change(registry):
+    registry.publish("r1", "prod.ml.fare")
+    registry.publish("r2", "prod.ml.fare")
+    registry.set_alias("prod.ml.fare", "Champion", 1)
+    with pytest.raises(RegistryError, match="no_earlier_version"):
+        registry.rollback_alias("prod.ml.fare", "Champion")
+    registry.set_alias("prod.ml.fare", "Champion", 2)
+    assert registry.rollback_alias("prod.ml.fare", "Champion")[2:] == (1, 3)
+    assert registry.rollback_alias("prod.ml.fare", "Champion")[2:] == (2, 4)
+
+
+def test_each_version_names_its_own_inputs():
+    from farelane.plans.scoring import signature_of
+    from farelane.registry.store import ResolvedModel
+    from farelane.sources.tables import TRIP_SIGNATURE
+
+    saved = '{"inputs": [{"name": "trip_distance", "type": "double"}]}'
+    assert signature_of(ResolvedModel("u", "n", 1, "r", "p", saved)).fieldNames() == ["trip_distance"]
+    assert signature_of(ResolvedModel("u", "n", 1, "r", "p")) == TRIP_SIGNATURE
+
+
+def test_decimals_and_missing_columns_do_not_conform(spark):
+    from farelane.sources.tables import TRIP_SIGNATURE, SchemaMismatch, conform
+
+    trips = spark.sql("SELECT TIMESTAMP_NTZ'2025-01-01' tpep_pickup_datetime, TIMESTAMP_NTZ'2025-01-01' tpep_dropoff_datetime, 1.5BD trip_distance")
+    for bad in (trips, trips.drop("trip_distance")):
+        with pytest.raises(SchemaMismatch, match="trip_distance"):
+            conform(bad, TRIP_SIGNATURE)

@@ -87,3 +87,27 @@ def test_split_with_one_hot_key_matches_a_global_ranking(spark, hot_copies):
     assert got == _brute_force_labels(df, 42, [("test", test), ("validation", val)], "train")
     assert out.count() == n
     assert out.where(F.col("row_no").isNull()).count() == 0
+
+
+def test_no_row_is_lost_behind_a_shuffled_join(spark, tmp_path):
+    # One key is repeated across a cut, and adaptive execution may merge the join's partitions differently each time.
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        left = spark.range(60_000).selectExpr("id AS row_no", "IF(id < 40000, 7, id) AS trip_id")
+        joined = left.join(spark.range(60_000).selectExpr("id AS row_no", "id % 5 AS other"), "row_no")
+        three_way_split(joined, seed=3, key=["trip_id"]).write.parquet(f"{tmp_path}/out")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    out = spark.read.parquet(f"{tmp_path}/out")
+    assert out.select("row_no").distinct().count() == out.count() == 60_000
+    counts = {r["split"]: r["count"] for r in out.groupBy("split").count().collect()}
+    assert counts == dict(zip(["train", "validation", "test"], split_sizes(60_000)))
+
+
+def test_keys_that_differ_in_microseconds_are_different_keys(spark):
+    df = spark.range(1000).selectExpr("1 AS trip_id", "timestamp_micros(id)::timestamp_ntz AS ingest_ts")
+    a, b = (three_way_split(x, key=["trip_id", "ingest_ts"]).collect() for x in (df, df.repartition(7)))
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))

@@ -58,3 +58,37 @@ def test_hourly_stats_stream_equals_batch(spark, tmp_path):
     streamed = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     batch = sorted(tuple(r) for r in hourly_fare_stats(spark.createDataFrame(first + second, SCHEMA)).collect())
     assert streamed == batch
+
+
+def test_pickups_in_the_skipped_hour_keep_their_wall_clock(spark):
+    from farelane.streaming.jobs import hourly_counts_watermarked
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.sql("SELECT TIMESTAMP_NTZ'2025-03-09 02:30:00.25' AS tpep_pickup_datetime")
+        got = hourly_counts_watermarked(rows).selectExpr("string(window_start)", "string(window_end)", "trips").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(got) == ("2025-03-09 02:00:00", "2025-03-09 03:00:00", 1)
+
+
+def test_a_moved_alias_does_not_change_the_pinned_model(spark, tmp_path):
+    import pytest
+
+    from farelane.registry.store import Registry
+    from farelane.streaming.jobs import pinned_model_uri
+
+    registry, name = Registry(spark, str(tmp_path / "registry")), "prod.ml.fare"
+    for run in ("r1", "r2"):
+        (tmp_path / "registry" / "models" / run).mkdir(parents=True)
+        registry.record_run(run, "/exp", T(2025, 1, 1), {}, {}, "{}", f"models/{run}")
+        registry.set_alias(name, "Champion", registry.publish(run, name)[1]) if run == "r1" else registry.publish(run, name)
+    pin = lambda: pinned_model_uri(spark, registry, f"models:/{name}@Champion", str(tmp_path / "ck"))
+    assert pin() == f"models:/{name}/1"
+    registry.set_alias(name, "Champion", 2)
+    assert pin() == f"models:/{name}/1"
+    for part in (tmp_path / "ck" / "_pinned_model").glob("part-*"):
+        part.write_bytes(b"")  # made unreadable for the test
+    with pytest.raises(Exception):
+        pin()

@@ -50,7 +50,8 @@ def test_requests_in_any_column_order_are_conformed(spark, trained, small_tables
         conform(requests.withColumn("trip_distance", F.lit("far")), TRIP_SIGNATURE)
 
 
-def test_reloaded_model_scores_the_same(spark, small_tables):
-    out = score_reloaded_model(spark, small_tables, trees=3)
+def test_reloaded_model_scores_the_same(spark, data_root):
+    # Large enough for trips without a pickup time to be among those trained on.
+    out = score_reloaded_model(spark, os.path.join(data_root, "sf0.01"), trees=3)
     assert out.where(F.col("prediction") != F.col("prediction_reloaded")).count() == 0
     assert out.count() > 0
