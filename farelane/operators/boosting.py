@@ -27,6 +27,11 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
+from pyspark import keyword_only
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -231,7 +236,7 @@ class RegularisedBoosting:
         return data
 
     def _bin(self, data: DataFrame) -> DataFrame:
-        ps = [k / self.max_bins for k in range(1, self.max_bins)]
+        ps = [k / self.max_bins for k in range(1, self.max_bins + 1)]
         row = data.agg(*[F.percentile_approx(f"__f{i}", ps, 10 * self.max_bins).alias(f"e{i}") for i in range(len(self.features))]).first()
         out = {}
         for i in range(len(self.features)):
@@ -240,7 +245,7 @@ class RegularisedBoosting:
                 continue
             c = F.col(f"__f{i}")
             arr = F.array(*[F.lit(float(e)) for e in edges])
-            upper = F.element_at(F.filter(arr, lambda e: e >= c), 1)
+            upper = F.get(F.filter(arr, lambda e: e >= c), F.lit(0))
             out[f"__f{i}"] = F.coalesce(upper, c)
         return data.withColumns(out)
 
@@ -314,3 +319,44 @@ def _route(tree: Tree, cols: list[Column], node: int = 0) -> Column:
     s = tree.nodes[node]
     go_left = F.coalesce(cols[s.feature] <= F.lit(s.threshold), F.lit(s.missing_left))
     return F.when(go_left, _route(tree, cols, s.left)).otherwise(_route(tree, cols, s.right))
+
+
+def _slots(df: DataFrame, features: str, size: int) -> DataFrame:
+    return df.withColumns({f"__slot{i}": F.get(F.col(features), F.lit(i)) for i in range(size)})
+
+
+class RegularisedTrees(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    """:class:`RegularisedBoosting` over an ``array<double>`` column, as a stage that is saved with its pipeline."""
+
+    settings = Param(Params._dummy(), "settings", "JSON object of RegularisedBoosting settings", TypeConverters.toString)
+
+    @keyword_only
+    def __init__(
+        self, *, featuresCol: str = "features", labelCol: str = "label", predictionCol: str = "prediction", settings: str = "{}"
+    ):
+        super().__init__()
+        self._setDefault(settings="{}")
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> "RegularisedTreesModel":
+        first = dataset.select(F.size(self.getFeaturesCol())).first()
+        if first is None:
+            raise ValueError("no rows to fit on")
+        solver = RegularisedBoosting([f"__slot{i}" for i in range(first[0])], self.getLabelCol(), **json.loads(self.getOrDefault(self.settings)))
+        fitted = solver.fit(_slots(dataset, self.getFeaturesCol(), first[0]))
+        return self._copyValues(RegularisedTreesModel(trees=fitted.to_json()))
+
+
+class RegularisedTreesModel(Model, HasFeaturesCol, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    settings = Param(Params._dummy(), "settings", "JSON object of the settings it was fitted with", TypeConverters.toString)
+    trees = Param(Params._dummy(), "trees", "the fitted model as JSON", TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, *, trees: str | None = None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        model = BoostedModel.from_json(self.getOrDefault(self.trees))
+        wide = _slots(dataset, self.getFeaturesCol(), len(model.features))
+        return model.transform(wide, self.getPredictionCol()).drop(*model.features)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml import Pipeline
 from pyspark.ml.regression import GBTRegressor
 
+from farelane.operators.boosting import RegularisedTrees
 from farelane.operators.encoders import ArrayToVector, ConcatFeatures, OneHotCategories, StandardScale
 from farelane.operators.features import trip_features
 from farelane.operators.stages import FunctionStage
@@ -40,8 +43,9 @@ def boosted_trees(
     learning_rate: float = DEFAULT_LEARNING_RATE,
     seed: int = DEFAULT_SEED,
     bins: int = DEFAULT_BINS,
+    **settings,
 ) -> GBTRegressor:
-    """MLlib boosted trees with the fare model's settings.
+    """MLlib boosted trees with the fare model's settings; others, such as ``subsamplingRate``, pass through.
 
     MLlib fits each later tree to twice the residual (the gradient of
     ``(y - F)^2``), so a learning rate ``r`` on the residual is ``stepSize = r / 2``.
@@ -52,7 +56,7 @@ def boosted_trees(
     checkpointed every 10 trees, which keeps the lineage short enough to
     recover from a lost executor without replaying every earlier tree.
     """
-    return GBTRegressor(
+    regressor = GBTRegressor(
         featuresCol="features_vec",
         labelCol=label,
         predictionCol="prediction",
@@ -65,6 +69,7 @@ def boosted_trees(
         cacheNodeIds=False,
         checkpointInterval=10,
     )
+    return regressor.setParams(**settings)
 
 
 def fare_pipeline(label: str = LABEL, **regressor) -> Pipeline:
@@ -74,8 +79,24 @@ def fare_pipeline(label: str = LABEL, **regressor) -> Pipeline:
     )
 
 
-def reference_params(trees: int, depth: int, learning_rate: float, seed: int) -> dict[str, str]:
-    """Run parameters in the vocabulary of the original training notebook, as text."""
+def regularised_pipeline(
+    label: str = LABEL,
+    trees: int = DEFAULT_TREES,
+    depth: int = DEFAULT_DEPTH,
+    learning_rate: float = DEFAULT_LEARNING_RATE,
+    seed: int = DEFAULT_SEED,
+    **settings,
+) -> Pipeline:
+    """Feature stages and the L2-regularised learner, which reads missing features as missing.
+
+    The learner draws nothing at random, so ``seed`` changes nothing.
+    """
+    chosen = {"rounds": trees, "depth": depth, "eta": learning_rate, "max_bins": DEFAULT_BINS} | settings
+    return Pipeline(stages=[*feature_stages(), RegularisedTrees(featuresCol="features", labelCol=label, settings=json.dumps(chosen))])
+
+
+def run_params(trees: int, depth: int, learning_rate: float, seed: int, **settings) -> dict[str, str]:
+    """Run parameters as text, under the names common to boosting libraries."""
     return {
         "objective": "reg:squarederror",
         "random_state": str(seed),
@@ -83,4 +104,4 @@ def reference_params(trees: int, depth: int, learning_rate: float, seed: int) ->
         "max_depth": str(depth),
         "learning_rate": str(learning_rate),
         "max_bin": str(DEFAULT_BINS),
-    }
+    } | {name: str(value) for name, value in settings.items()}

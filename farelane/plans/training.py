@@ -19,7 +19,8 @@ from farelane.operators.fare_model import (
     DEFAULT_SEED,
     DEFAULT_TREES,
     fare_pipeline,
-    reference_params,
+    run_params,
+    regularised_pipeline,
 )
 from farelane.operators.splits import three_way_split
 from farelane.registry.store import Registry, check_model_name
@@ -58,12 +59,18 @@ def fit_model(
     depth: int = DEFAULT_DEPTH,
     learning_rate: float = DEFAULT_LEARNING_RATE,
     seed: int = DEFAULT_SEED,
+    regularised: bool = False,
+    **settings,
 ) -> PipelineModel:
-    """Fit the feature stages and the regressor on training rows only."""
+    """Fit the feature stages and the regressor on training rows only.
+
+    ``regularised`` chooses the L2-regularised learner; ``settings`` go to the chosen regressor.
+    """
+    pipeline = regularised_pipeline if regularised else fare_pipeline
     checkpoint_dir(train.sparkSession)
     cached = spread(train.select(*TRIP_SIGNATURE.fieldNames(), label)).persist()
     try:
-        return fare_pipeline(label, trees=trees, depth=depth, learning_rate=learning_rate, seed=seed).fit(cached)
+        return pipeline(label, trees=trees, depth=depth, learning_rate=learning_rate, seed=seed, **settings).fit(cached)
     finally:
         cached.unpersist()
 
@@ -99,15 +106,17 @@ def tracked_training_run(
     depth: int = DEFAULT_DEPTH,
     learning_rate: float = DEFAULT_LEARNING_RATE,
     seed: int = DEFAULT_SEED,
+    regularised: bool = False,
+    **settings,
 ) -> TrainedRun:
     """Fit on ``train``, save the model, and append one run with params, metrics and signature."""
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run_id = uuid.uuid4().hex
-    model = fit_model(train, label, trees, depth, learning_rate, seed)
+    model = fit_model(train, label, trees, depth, learning_rate, seed, regularised, **settings)
     metrics = training_metrics(model, train, label)
     relative = f"models/{run_id}"
     model.write().save(registry.model_location(relative))
-    params = reference_params(trees, depth, learning_rate, seed)
+    params = run_params(trees, depth, learning_rate, seed, **settings)
     signature = json.dumps({"inputs": [{"name": f.name, "type": f.dataType.simpleString()} for f in TRIP_SIGNATURE.fields]})
     registry.record_run(run_id, experiment, started, params, metrics, signature, relative)
     return TrainedRun(run_id, experiment, model, relative, params, metrics, signature)
@@ -135,6 +144,8 @@ def train_and_publish(
     depth: int = DEFAULT_DEPTH,
     learning_rate: float = DEFAULT_LEARNING_RATE,
     seed: int = DEFAULT_SEED,
+    regularised: bool = False,
+    **settings,
 ) -> TrainingResult:
     """The whole training job on raw trips.
 
@@ -150,7 +161,7 @@ def train_and_publish(
     split = split_labeled(trips, label, seed=seed)
     unlabeled = trips.where(~present(label)).count()
     train = split.where(F.col("split") == "train").drop("split")
-    run = tracked_training_run(spark, registry, train, experiment, label, trees, depth, learning_rate, seed)
+    run = tracked_training_run(spark, registry, train, experiment, label, trees, depth, learning_rate, seed, regularised, **settings)
     quality.write.mode("overwrite").parquet(join_path(registry.root, "checks", run.run_id))
     _, version, _ = registry.publish(run.run_id, name)
     if alias is not None:

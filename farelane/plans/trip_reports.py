@@ -130,19 +130,12 @@ def _quantiles(df: DataFrame, columns: list[str], ps: list[float], accuracy: int
     for i, c in enumerate(columns):
         x = nan_to_null(c)
         aggs += [F.count(x).alias(f"n{i}"), F.percentile_approx(x, list(ps), accuracy).alias(f"q{i}")]
-    row = df.agg(*aggs)
-    parts = [
-        row.select(
-            F.lit(c).alias("column"),
-            F.posexplode(F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"), F.col(f"q{i}").alias("v"))).alias("k", "z"),
-            F.col(f"n{i}").alias("n"),
-        )
-        for i, c in enumerate(columns)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("column", "k", F.col("z.p").alias("p"), F.col("z.v").alias("value"), "n")
+    found = [F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("n"), F.col(f"q{i}").alias("q")) for i, c in enumerate(columns)]
+    each = df.agg(*aggs).select(F.explode(F.array(*found)).alias("c"))
+    values = F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"), F.col("c.q").alias("v"))
+    return each.select("c.column", "c.n", F.posexplode(values).alias("k", "z")).select(
+        "column", "k", F.col("z.p").alias("p"), F.col("z.v").alias("value"), "n"
+    )
 
 
 def fare_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:

@@ -19,9 +19,12 @@ from farelane.registry.store import Registry, model_uri
 from farelane.session import join_path, path_exists
 from farelane.sources.tables import LABEL, PICKUP
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def trip_stream(spark: SparkSession, source: str, schema: StructType | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Trip files under ``source`` as a stream, oldest file first."""
+    _state_on_disk(spark)
     schema = schema or spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
@@ -29,6 +32,12 @@ def trip_stream(spark: SparkSession, source: str, schema: StructType | None = No
     return reader.parquet(source)
 
 
+def _state_on_disk(spark: SparkSession) -> None:
+    """Keep stream state in RocksDB on the executors' disks, unless the session names another store."""
+    if not spark.conf.get(STATE_STORE, ""):
+        spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def _write(df: DataFrame, sink: str, checkpoint: str, available_now: bool, mode: str = "append"):
     writer = df.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).outputMode(mode)
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -60,11 +69,17 @@ def start_scoring_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     schema: StructType | None = None,
+    with_version: bool = False,
 ) -> StreamingQuery:
-    """Score every arriving trip with the pinned version; each row reaches the sink once."""
+    """Score every arriving trip with the pinned version; each row reaches the sink once.
+
+    ``with_version`` adds the number of that version to every row.
+    """
     pinned = pinned_model_uri(spark, registry, uri, checkpoint)
     resolved, model = registry.load(pinned)
     scored = score_rows(model, trip_stream(spark, source, schema, max_files_per_trigger), signature=signature_of(resolved))
+    if with_version:
+        scored = scored.withColumn("version", F.lit(resolved.version).cast("long"))
     return _write(scored, sink, checkpoint, available_now).start()
 
 
