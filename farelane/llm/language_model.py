@@ -94,8 +94,9 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Block:
     """The n-grams of one encoded block, level by level."""
 
-    def __init__(self, row: dict, order: int):
+    def __init__(self, row: dict, order: int, often: np.ndarray):
         self.ids, self.hashes = row["ids"], np.frombuffer(row["words"], U)
+        self.often = np.isin(self.hashes, often)
         self.learn = np.frombuffer(row["learn"], bool)
         self.lengths = np.frombuffer(row["lengths"], np.int32)
         tokens = np.frombuffer(row["tokens"], np.uint8).reshape(4, -1).T
@@ -109,27 +110,34 @@ class Block:
         self.order = order
 
     def levels(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per level: context and word hash, last context word and count of each n-gram, and the n-gram of each token."""
+        """Per level: context and word hash, whether the word before is frequent, and count of each n-gram; the n-gram of each token."""
         hashes, gram = self.hashes, self.stream
         tokens = self.stream[self.scored]
         n = np.bincount(tokens[self.learned], minlength=len(hashes))
-        yield hashes >> U(32), hashes & U(0xFFFFFFFF), np.zeros(len(hashes), U), n, tokens
+        yield hashes >> U(32), hashes & U(0xFFFFFFFF), np.zeros(len(hashes), bool), n, tokens
         for _ in range(self.order - 1):
-            before = np.concatenate([[0], gram[:-1]])
-            pairs, gram = np.unique(before * len(self.hashes) + self.stream, return_inverse=True)
+            pairs = np.concatenate([[0], gram[:-1]])
+            pairs *= len(self.hashes)
+            pairs += self.stream
+            pairs, gram = np.unique(pairs, return_inverse=True)
             context, word = hashes[pairs // len(self.hashes)], self.hashes[pairs % len(self.hashes)]
-            last = np.zeros(len(pairs), U)
-            last[gram] = self.hashes[np.concatenate([[0], self.stream[:-1]])]
-            n = np.bincount(gram[self.scored[self.learned]], minlength=len(pairs))
-            yield context, word & U(0xFFFFFFFF), last, n, gram[self.scored]
+            del pairs
+            hot = np.zeros(len(context), bool)
+            hot[gram] = self.often[np.concatenate([[0], self.stream[:-1]])]
+            n = np.bincount(gram[self.scored[self.learned]], minlength=len(context))
+            yield context, word & U(0xFFFFFFFF), hot, n, gram[self.scored]
             hashes = (context * U(0x9E3779B97F4A7C15) ^ word) * U(0xD6E8FEB86659FD93)
 
 
-def _dealt(context: np.ndarray, word: np.ndarray, last: np.ndarray, often: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+def _dealt(context: np.ndarray, word: np.ndarray, hot: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The shard of each n-gram, and the order by shard and context. N-grams of one context come in one run."""
-    part = np.where(np.isin(last, often), word % U(SLICES) + U(1), U(0))
-    mixed = (context + part) * U(0x9E3779B97F4A7C15)
-    shard = ((mixed ^ mixed >> U(32)) * U(0xD6E8FEB86659FD93) >> U(33)) % U(shards)
+    shard = np.where(hot, word % U(SLICES) + U(1), U(0))  # changed in place from here, as blocks are large
+    shard += context
+    shard *= U(0x9E3779B97F4A7C15)
+    shard ^= shard >> U(32)
+    shard *= U(0xD6E8FEB86659FD93)
+    shard >>= U(33)
+    shard %= U(shards)
     runs = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (shard[1:] != shard[:-1])))
     sizes = np.diff(np.append(runs, len(context)))
     by = np.lexsort((context[runs], shard[runs]))  # far fewer than the n-grams
@@ -140,8 +148,8 @@ def _dealt(context: np.ndarray, word: np.ndarray, last: np.ndarray, often: np.nd
 def _ask(order: int, shards: int, often: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
-            for level, (context, word, last, n, _) in enumerate(Block(row, order).levels()):
-                shard, by = _dealt(context, word, last, often, shards)
+            for level, (context, word, hot, n, _) in enumerate(Block(row, order, often).levels()):
+                shard, by = _dealt(context, word, hot, shards)
                 shard, context, word, n = shard[by], context[by], word[by].astype(np.uint32), n[by].astype(np.uint32)
                 new = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (shard[1:] != shard[:-1])))
                 sizes = np.diff(np.append(new, len(context))).astype(np.uint32)
@@ -182,16 +190,16 @@ def _answer(asked: pa.Table) -> pa.Table:
 
 def _score(order: int, shards: int, often: np.ndarray, total: int, different: int, strength: float):
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(blocks.to_pylist()[0], order)
+        block = Block(blocks.to_pylist()[0], order, often)
         got: dict[int, list[tuple[int, bytes]]] = {}
         for level, shard, values in zip(*(answers[c].to_pylist() for c in ("level", "shard", "values"))):
             got.setdefault(level, []).append((shard, values))
         texts = len(block.lengths)
         starts = np.cumsum(block.lengths) - block.lengths
-        for level, (context, word, last, _, gram) in enumerate(block.levels()):
+        for level, (context, word, hot, _, gram) in enumerate(block.levels()):
             values = np.frombuffer(b"".join(v for _, v in sorted(got[level])), np.uint8 if level else np.int64)
             n = np.zeros(len(word))
-            n[_dealt(context, word, last, often, shards)[1]] = np.where(values > 0, 2 ** ((values - 1.0) / STEPS), 0) if level else values
+            n[_dealt(context, word, hot, shards)[1]] = np.where(values > 0, 2 ** ((values - 1.0) / STEPS), 0) if level else values
             if level:
                 # A context's count is that of the shorter n-gram it is; a text's first contexts are its start.
                 before = np.concatenate([[0.0], seen[:-1]])
