@@ -13,22 +13,24 @@ centring. These stages give the semantics the fare model needs:
 * :class:`ArrayToVector` turns that array into the ``VectorUDT`` the tree
   learner reads, with missing elements as a fixed low sentinel.
 
-Fitting runs one aggregate per stage; only category lists and moments reach
-the Spark driver. State lives in JSON-valued params, so every stage is saved
+Fitting an encoder takes one aggregate, and :class:`FitTogether` fits several
+with the same one; only category lists and moments reach the Spark driver. State lives in JSON-valued params, so every stage is saved
 and reloaded with its pipeline.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
+from itertools import islice
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.time import nan_to_null, present
@@ -36,7 +38,34 @@ from farelane.functions.time import nan_to_null, present
 MISSING_SENTINEL = -1.0e30
 
 
-class OneHotCategories(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+class Encoder(Estimator):
+    """An estimator that learns from aggregates over all rows."""
+
+    def aggregates(self) -> list[Column]:
+        raise NotImplementedError
+
+    def learned(self, *values) -> Model:
+        """The model for the values of ``aggregates``."""
+        raise NotImplementedError
+
+    def _fit(self, dataset: DataFrame) -> Model:
+        return self.learned(*dataset.agg(*self.aggregates()).first())
+
+
+class FitTogether(Estimator):
+    """Fit ``encoders``, none of which reads another's output, in one pass over the rows."""
+
+    def __init__(self, encoders: Sequence[Encoder]):
+        super().__init__()
+        self.encoders = list(encoders)
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        wanted = [e.aggregates() for e in self.encoders]
+        values = iter(dataset.agg(*(a for part in wanted for a in part)).first())
+        return PipelineModel([e.learned(*islice(values, len(part))) for e, part in zip(self.encoders, wanted)])
+
+
+class OneHotCategories(Encoder, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Learn the categories of ``inputCol``: distinct non-null values ascending, then null if seen.
 
     For columns with few different values: each one becomes a slot of every row's features.
@@ -47,15 +76,16 @@ class OneHotCategories(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadab
         super().__init__()
         self._set(**self._input_kwargs)
 
-    def _fit(self, dataset: DataFrame) -> "OneHotCategoriesModel":
-        col = self.getInputCol()
-        values = [r[0] for r in dataset.select(col).distinct().collect()]
-        present_values = sorted(v for v in values if v is not None)
+    def aggregates(self) -> list[Column]:
+        c = F.col(self.getInputCol())
+        return [F.collect_set(c), F.count_if(c.isNull())]
+
+    def learned(self, values: list, nulls: int) -> "OneHotCategoriesModel":
         model = OneHotCategoriesModel(
-            inputCol=col,
+            inputCol=self.getInputCol(),
             outputCol=self.getOutputCol(),
-            categories=json.dumps(present_values),
-            nullSlot=any(v is None for v in values),
+            categories=json.dumps(sorted(values)),
+            nullSlot=nulls > 0,
         )
         return self._copyValues(model)
 
@@ -102,7 +132,7 @@ class OneHotCategoriesModel(Model, HasInputCol, HasOutputCol, DefaultParamsReada
         return dataset.withColumn(self.getOutputCol(), encoded.cast("array<double>"))
 
 
-class StandardScale(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
+class StandardScale(Encoder, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Learn mean and population deviation of each input over values that are neither null nor NaN."""
 
     @keyword_only
@@ -110,26 +140,20 @@ class StandardScale(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadabl
         super().__init__()
         self._set(**self._input_kwargs)
 
-    def _fit(self, dataset: DataFrame) -> "StandardScaleModel":
+    def aggregates(self) -> list[Column]:
+        counts = [F.count_if(present(c)) for c in self.getInputCols()]
+        moments = [f(nan_to_null(c)) for f in (F.avg, F.stddev_pop) for c in self.getInputCols()]
+        return counts + moments
+
+    def learned(self, *values) -> "StandardScaleModel":
         cols = self.getInputCols()
-        aggs = []
-        for i, c in enumerate(cols):
-            x = nan_to_null(c)
-            aggs += [
-                F.count(F.when(present(c), F.lit(1))).alias(f"n{i}"),
-                F.avg(x).alias(f"m{i}"),
-                F.stddev_pop(x).alias(f"s{i}"),
-            ]
-        row = dataset.agg(*aggs).first()
-        counts = [int(row[f"n{i}"]) for i in range(len(cols))]
-        means = [row[f"m{i}"] for i in range(len(cols))]
-        devs = [row[f"s{i}"] if row[f"s{i}"] is not None else None for i in range(len(cols))]
+        counts, means, deviations = (json.dumps(values[i : i + len(cols)]) for i in range(0, 3 * len(cols), len(cols)))
         model = StandardScaleModel(
             inputCols=cols,
             outputCols=self.getOutputCols(),
-            counts=json.dumps(counts),
-            means=json.dumps(means),
-            deviations=json.dumps(devs),
+            counts=counts,
+            means=means,
+            deviations=deviations,
         )
         return self._copyValues(model)
 

@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.regression import GBTRegressor
 
 from farelane.operators.boosting import RegularisedTrees
-from farelane.operators.encoders import ArrayToVector, ConcatFeatures, OneHotCategories, StandardScale
+from farelane.operators.encoders import ArrayToVector, ConcatFeatures, FitTogether, OneHotCategories, StandardScale
 from farelane.operators.features import trip_features
 from farelane.operators.stages import FunctionStage
 from farelane.sources.tables import DISTANCE, LABEL
@@ -27,11 +27,14 @@ def feature_stages() -> list:
     Order of the 33 slots when every value occurs: 24 hours, 7 weekdays,
     scaled distance, scaled duration.
     """
-    return [
-        FunctionStage.of(trip_features),
+    encoders = [
         OneHotCategories(inputCol="pickup_hour", outputCol="hour_onehot"),
         OneHotCategories(inputCol="pickup_dow", outputCol="dow_onehot"),
         StandardScale(inputCols=[DISTANCE, "trip_duration"], outputCols=["distance_scaled", "duration_scaled"]),
+    ]
+    return [
+        FunctionStage.of(trip_features),
+        FitTogether(encoders),
         ConcatFeatures(inputCols=["hour_onehot", "dow_onehot", "distance_scaled", "duration_scaled"], outputCol="features"),
     ]
 

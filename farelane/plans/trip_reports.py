@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.time import duration_minutes, nan_to_null, present
-from farelane.operators.encoders import OneHotCategories, StandardScale
+from farelane.operators.encoders import FitTogether, OneHotCategories, OneHotCategoriesModel, StandardScale
 from farelane.operators.fare_model import feature_stages
 from farelane.operators.features import feature_label_projection as _project
 from farelane.operators.features import trip_features as _trip_features
@@ -225,8 +225,10 @@ def split_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 # -- encoders ------------------------------------------------------------------
-def _fitted_categories(df: DataFrame, column: str):
-    return OneHotCategories(inputCol=column, outputCol=f"{column}_onehot").fit(df)
+def _fitted_categories(df: DataFrame) -> list[OneHotCategoriesModel]:
+    """The hour and weekday encoders, fitted in one pass."""
+    columns = ("pickup_hour", "pickup_dow")
+    return FitTogether([OneHotCategories(inputCol=c, outputCol=f"{c}_onehot") for c in columns]).fit(df).stages
 
 
 def one_hot_hour(spark: SparkSession, base: str) -> DataFrame:
@@ -243,22 +245,17 @@ def one_hot_weekday(spark: SparkSession, base: str) -> DataFrame:
 
 def category_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     """The slots the hour and weekday encoders learn, in slot order."""
-    df = with_time_features(trips(spark, base)).select("pickup_hour", "pickup_dow")
-    rows = []
-    for column in ("pickup_hour", "pickup_dow"):
-        model = _fitted_categories(df, column)
-        rows += [(column, slot, value) for slot, value in enumerate(model.slots())]
+    models = _fitted_categories(with_time_features(trips(spark, base)))
+    rows = [(model.getInputCol(), slot, value) for model in models for slot, value in enumerate(model.slots())]
     return spark.createDataFrame(rows, "feature string, slot int, value int")
 
 
 def unseen_category_check(spark: SparkSession, base: str) -> DataFrame:
     """Ride requests whose pickup hour or weekday the trip-fitted encoders never saw."""
-    learned = with_time_features(trips(spark, base)).select("pickup_hour", "pickup_dow")
     req = with_time_features(requests(spark, base))
     parts = []
-    for column in ("pickup_hour", "pickup_dow"):
-        model = _fitted_categories(learned, column)
-        values = model.values()
+    for model in _fitted_categories(with_time_features(trips(spark, base))):
+        column, values = model.getInputCol(), model.values()
         c = F.col(column)
         seen = c.isin(values) if values else F.lit(False)
         if model.getOrDefault(model.nullSlot):

@@ -8,17 +8,15 @@ import pytest
 from farelane.operators.boosting import RegularisedBoosting
 
 
-def brute_force(X, y, rounds, eta, lam, gamma=0.0):
-    """Depth-1 trees: try every distinct threshold, both missing directions, keep the best."""
-    base = float(np.mean(y))
-    pred = np.full(len(y), base)
-    for _ in range(rounds):
-        g = pred - y
-        G, H = g.sum(), float(len(g))
-        parent = G * G / (H + lam)
+def brute_force(X, y, rounds, depth, eta, lam, gamma=0.0):
+    """At every node try each distinct threshold and both branches for missing values; keep the best."""
+
+    def grow(rows, g, levels):
+        """What the tree below a node adds to the predictions of its ``rows``."""
+        G, H = g[rows].sum(), float(len(rows))
         best = None
-        for f in range(X.shape[1]):
-            x = X[:, f]
+        for f in range(X.shape[1]) if levels else ():
+            x = X[rows, f]
             miss = np.isnan(x)
             for t in np.unique(x[~miss]):
                 for missing_left in (False, True):
@@ -26,18 +24,20 @@ def brute_force(X, y, rounds, eta, lam, gamma=0.0):
                     hl, hr = left.sum(), (~left).sum()
                     if hl == 0 or hr == 0:
                         continue
-                    gl, gr = g[left].sum(), g[~left].sum()
-                    score = gl * gl / (hl + lam) + gr * gr / (hr + lam) - parent
+                    gl, gr = g[rows[left]].sum(), g[rows[~left]].sum()
+                    score = gl * gl / (hl + lam) + gr * gr / (hr + lam) - G * G / (H + lam)
                     rank = (round(score, 6), -f, -t, not missing_left)
                     if best is None or rank > best[0]:
-                        best = (rank, f, t, missing_left, score)
-        if best is None or not best[4] / 2 > gamma:
-            pred = pred + (-eta * G / (H + lam))
-            continue
-        _, f, t, missing_left, _ = best
-        x = X[:, f]
-        left = (x <= t) | (np.isnan(x) & missing_left)
-        pred = pred + np.where(left, -eta * g[left].sum() / (left.sum() + lam), -eta * g[~left].sum() / ((~left).sum() + lam))
+                        best = (rank, left, score)
+        added = np.zeros(len(y))
+        if best is None or not best[2] / 2 > gamma:
+            added[rows] = -eta * G / (H + lam)
+            return added
+        return grow(rows[best[1]], g, levels - 1) + grow(rows[~best[1]], g, levels - 1)
+
+    pred = np.full(len(y), float(np.mean(y)))
+    for _ in range(rounds):
+        pred = pred + grow(np.arange(len(y)), pred - y, depth)
     return pred
 
 
@@ -49,15 +49,15 @@ def data(seed=0, n=300):
     return X, y
 
 
-@pytest.mark.parametrize("buckets", [2, 256])
-def test_stumps_match_brute_force(spark, buckets):
+@pytest.mark.parametrize("depth, buckets", [(1, 2), (1, 256), (2, 256)])
+def test_trees_match_brute_force(spark, depth, buckets):
     X, y = data()
     rows = [tuple(None if np.isnan(v) else float(v) for v in x) + (float(t),) for x, t in zip(X, y)]
     df = spark.createDataFrame(rows, "a double, b double, c double, y double")
-    booster = RegularisedBoosting(["a", "b", "c"], "y", rounds=3, depth=1, eta=0.3, lam=1.0, buckets=buckets)
+    booster = RegularisedBoosting(["a", "b", "c"], "y", rounds=3, depth=depth, eta=0.3, lam=1.0, buckets=buckets)
     model = booster.fit(df)
     got = np.array([r[0] for r in model.transform(df).select("prediction").collect()])
-    want = brute_force(X, y, rounds=3, eta=0.3, lam=1.0)
+    want = brute_force(X, y, rounds=3, depth=depth, eta=0.3, lam=1.0)
     np.testing.assert_allclose(got, want, rtol=1e-9, atol=1e-9)
 
 

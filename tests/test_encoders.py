@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
-from farelane.operators.encoders import OneHotCategories, StandardScale
+from farelane.operators.encoders import FitTogether, OneHotCategories, StandardScale
 
 
 def test_one_hot_sorted_values_then_null_slot(spark):
@@ -40,3 +40,17 @@ def test_standard_scale_population_deviation_and_missing(spark):
     assert math.isclose(out[0]["xs"], (1.0 - 2.5) / math.sqrt(1.25))
     assert out[4]["xs"] is None and out[5]["xs"] is None
     assert all(r["cs"] == 0.0 for r in out)
+
+
+def test_encoders_fitted_together_equal_those_fitted_alone(spark):
+    df = spark.createDataFrame([(3, 1.0, "b"), (None, 4.0, "a"), (1, None, "a"), (3, float("nan"), "c")], "h int, x double, s string")
+    encoders = [
+        OneHotCategories(inputCol="h", outputCol="hv"),
+        StandardScale(inputCols=["x", "h"], outputCols=["xs", "hs"]),
+        OneHotCategories(inputCol="s", outputCol="sv"),
+    ]
+    for rows in (df, df.limit(0)):
+        together, alone = FitTogether(encoders).fit(rows).stages, [e.fit(rows) for e in encoders]
+        assert [m.slots() for m in together[::2]] == [m.slots() for m in alone[::2]]
+        assert together[1].statistics() == alone[1].statistics()
+    assert [m.slots() for m in FitTogether(encoders).fit(df).stages[::2]] == [[1, 3, None], ["a", "b", "c"]]

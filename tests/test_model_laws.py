@@ -60,7 +60,7 @@ def test_held_out_values_do_not_reach_the_features(trips):
     train, held_out = trips.where("trip_id % 5 != 0"), trips.where("trip_id % 5 = 0")
     changed = train.unionByName(held_out.withColumn("trip_distance", F.lit(900.0)))
     models = [Pipeline(stages=feature_stages()).fit(rows.where("trip_id % 5 != 0")) for rows in (trips, changed)]
-    learned = [[s.extractParamMap() for s in m.stages] for m in models]
+    learned = [[s.extractParamMap() for s in [*m.stages, *m.stages[1].stages]] for m in models]
     values = [[sorted((p.name, str(v)) for p, v in stage.items()) for stage in stages] for stages in learned]
     assert values[0] == values[1]
 
