@@ -145,6 +145,7 @@ def train_and_publish(
     learning_rate: float = DEFAULT_LEARNING_RATE,
     seed: int = DEFAULT_SEED,
     regularised: bool = False,
+    key: tuple[str, ...] | None = TRIP_KEY,
     **settings,
 ) -> TrainingResult:
     """The whole training job on raw trips.
@@ -152,13 +153,14 @@ def train_and_publish(
     Unlabeled rows are counted and set aside; the rest are split 70/20/10;
     the pipeline is fitted on train rows, recorded as a run, published as
     the next version of ``name`` and, when ``alias`` is given, promoted.
-    A data-quality report is written beside the run.
+    A data-quality report is written beside the run. ``key`` names the columns
+    that tell trips apart in the split; None takes the whole row.
     """
     check_model_name(name)
     from farelane.plans.trip_reports import training_input_checks
 
     quality = training_input_checks(trips, label)
-    split = split_labeled(trips, label, seed=seed)
+    split = split_labeled(trips, label, seed=seed, key=key)
     unlabeled = trips.where(~present(label)).count()
     train = split.where(F.col("split") == "train").drop("split")
     run = tracked_training_run(spark, registry, train, experiment, label, trees, depth, learning_rate, seed, regularised, **settings)

@@ -11,6 +11,7 @@ from farelane.operators.fare_model import boosted_trees, feature_stages
 from farelane.plans.scoring import compare_predictions, score_by_uri, score_rows
 from farelane.plans.training import fit_model, fresh_root, train_and_publish
 from farelane.registry.store import Registry, model_uri
+from farelane.sources.tables import load_trip_table
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +86,14 @@ def test_regularised_trees_follow_missing_values(spark, trips):
     model = fit_model(rows, trees=1, depth=1, learning_rate=1.0, regularised=True, lam=0.0)
     means = {r[0]: r[1] for r in score_rows(model, rows).groupBy(F.col("trip_distance").isNull()).agg(F.avg("prediction")).collect()}
     assert means[True] > means[False]
+
+
+def test_a_table_without_key_columns_trains_and_scores(spark, trips, tmp_path):
+    path, registry = str(tmp_path / "trips"), Registry(spark, fresh_root(spark))
+    trips.drop("trip_id", "ingest_ts").write.orc(path)
+    rows = load_trip_table(spark, path, fmt="orc")
+    result = train_and_publish(spark, rows, registry, "test.ml.plain", trees=1, depth=1, key=None)
+    sizes = {r["split"]: r["count"] for r in result.split.groupBy("split").count().collect()}
+    assert sum(sizes.values()) == 2016 and len(sizes) == 3
+    _, scored = score_by_uri(registry, model_uri("test.ml.plain", alias="Champion"), rows)
+    assert scored.where("prediction IS NOT NULL").count() == 2016
