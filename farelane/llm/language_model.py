@@ -39,7 +39,7 @@ from farelane.llm.succinct import Level
 from farelane.llm.tables import held_out, read_table, stored
 
 U = np.uint64
-BLOCK_TOKENS, SHARD_TOKENS = 1 << 21, 1 << 22
+BLOCK_TOKENS, SHARD_TOKENS = 1 << 20, 1 << 21
 FREQUENT, SLICES = 0.001, 64
 STEPS = 8
 """Steps of the quantised counts per doubling."""
