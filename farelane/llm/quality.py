@@ -113,9 +113,9 @@ def estimate(voted: DataFrame, n_rules: int, rounds: int = 10) -> tuple[float, l
     often on bad ones. A bad text has one or two defects and passes the other
     rules, so a good vote says little and a bad vote much. A round is one
     aggregate over the vote patterns: posteriors of the patterns (E) and the
-    rates (M). Rates stay on the side of the rule's own meaning (a good text
-    gets a bad vote in 3% of cases at most), so a rule never turns into its
-    opposite on a table without bad texts.
+    rates (M). A rule that misfires on many good texts loses weight. Its rate on
+    good texts stays at a half or more and its rate on bad ones no higher than
+    that, so a rule never turns into its opposite.
     """
     patterns = stored(voted.groupBy("votes").agg(F.count(F.lit(1)).alias("n")), "vote-patterns").coalesce(1)
     prior, weights = math.log(0.8 / 0.2), _weights(0.98, 0.7) * n_rules
@@ -131,9 +131,9 @@ def estimate(voted: DataFrame, n_rules: int, rounds: int = 10) -> tuple[float, l
         prior, weights = math.log(share / (1 - share)), []
         for rule in range(n_rules):
             up, down = good.get((rule, 1), 0), good.get((rule, -1), 0)
-            on_good = min(max((up + 98) / (up + down + 100), 0.97), 0.999)
+            on_good = min(max((up + 98) / (up + down + 100), 0.5), 0.999)
             up, down = bad.get((rule, 1), 0), bad.get((rule, -1), 0)
-            on_bad = min(max((up + 7) / (up + down + 10), 0.05), 0.95)
+            on_bad = min(max((up + 7) / (up + down + 10), 0.05), 0.95, on_good)
             weights += _weights(on_good, on_bad)
     return prior, weights
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import combinations
 
 from texts import odd_texts, prose
 
-from farelane.llm.quality import judge, measure, quality_rules
+from farelane.llm.quality import estimate, judge, measure, posterior, quality_rules
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -43,6 +44,15 @@ def test_defective_texts_go_and_clean_ones_stay(spark):
     assert all(0 <= r["quality"] <= 1 for r in judged)
 
 
+def test_a_rule_that_misfires_on_a_fifth_of_the_good_texts_has_no_veto(spark):
+    vote = lambda *bad: [-1 if rule in bad else 1 for rule in range(8)]
+    good = [(True, vote(2) if i % 5 == 0 else vote()) for i in range(850)]
+    bad = [(False, vote(*pair)) for pair in list(combinations(range(8), 2)) * 5]
+    voted = spark.createDataFrame(good + bad, "good boolean, votes array<int>").coalesce(1)
+    rows = voted.select("good", posterior(*estimate(voted, 8)).alias("quality")).collect()
+    assert all((r["quality"] >= 0.5) == r["good"] for r in rows)
+
+
 def test_odd_rows_all_come_back(spark, folder, no_docs):
     rows = quality_rules(spark, folder).collect()
     assert len(rows) == len(odd_texts()) + 2
