@@ -1,18 +1,22 @@
 """Personal data, and the words around it that would give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
-Masking them is not always enough: a name that stands next to one address in
-many texts still reveals it. How much a word reveals is measured over the whole
-table as pointwise mutual information:
+Masking them is not always enough: a name that stands in the texts that hold one
+address, and in few others, still reveals it. How much a word reveals is measured
+over the whole table as pointwise mutual information:
 
-    PMI(word; value) = log2(share of the word's occurrences near the value
-                            / share of all words near the value)
+    PMI(word; value) = log2(share of the word's texts that hold the value
+                            / share of all texts that hold the value)
 
 A word that occurs nowhere else reveals all of the value's information content,
-``-log2(share of all words near the value)``. Words that reach ``disclosure`` of
-it, in at least ``support`` different surroundings (so copies of one text prove
-nothing), are masked near the value too. Values and words are compared as
-hashes, so no intermediate table holds them in clear.
+``-log2(share of all texts that hold the value)``. Words that reach ``disclosure``
+of it are masked wherever they stand in the texts that hold the value.
+
+Rare words meet rare values by chance, too. So a word counts only if chance alone
+would bring any word of the table together with the value so often with a
+probability of at most ``doubt``. Texts that share most of their words are copies
+and count once. In a large table, two independent texts are enough. Values and
+words are compared as hashes, so no intermediate table holds them in clear.
 
 Null and empty texts hold no personal data. Repeated rows are treated one by one.
 """
@@ -21,7 +25,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from math import log
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,8 +44,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(f"{WORD_CLASS}+")
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-REACH = 60
-"""Characters on each side of a value in which words count as near."""
+BANDS, BAND_ROWS = 6, 3
+"""Texts are copies if they agree in one of ``BANDS`` sketches, each made of ``BAND_ROWS`` smallest hashes."""
+_FACTORS = np.random.default_rng(1).integers(1, 1 << 63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 Span = tuple[str, int, int]
 
@@ -82,30 +89,38 @@ def _hash(text: str) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def neighbours(text: str, spans: list[Span]) -> list[dict]:
-    """The words near each span, outside all spans, with hashes of the value and of its surroundings."""
-    out = []
-    for kind, start, end in spans:
-        left, right = max(0, start - REACH), end + REACH
-        value = _hash(f"{kind}:{text[start:end].lower()}")
-        around = _hash(f"{text[left:start]}\0{text[end:right]}")
-        for m in WORD.finditer(text, left, min(right, len(text))):
-            a, b = m.span()
-            cut = a == left and a > 0 and not text[a - 1].isspace() or b == right and b < len(text) and not text[b].isspace()
-            word = m[0].strip(MARKS)
-            if word and not cut and not any(a < e and s < b for _, s, e in spans):
-                a += m[0].index(word)
-                out.append({"value": value, "word": _hash(word), "around": around, "from": a, "upto": a + len(word)})
+def words_outside(text: str, spans: list[Span]) -> list[dict]:
+    """The words of a text that touch none of the spans, as hashes with their places."""
+    out, taken, end = [], sorted(s[1:] for s in spans), 0
+    taken.reverse()
+    for m in WORD.finditer(text):
+        a, b = m.span()
+        while taken and taken[-1][0] < b:
+            end = max(end, taken.pop()[1])
+        word = m[0].strip(MARKS)
+        if word and end <= a:
+            a += m[0].index(word)
+            out.append({"word": _hash(word), "from": a, "upto": a + len(word)})
     return out
 
 
-_NEAR = pa.struct([("value", pa.int64()), ("word", pa.int64()), ("around", pa.int64()), ("from", pa.int32()), ("upto", pa.int32())])
-_FOUND = pa.struct([("words", pa.int64()), *[(f"n_{k}", pa.int64()) for k in KINDS], ("spans", pa.string()), ("near", pa.list_(_NEAR))])
+def sketches(words: list[int]) -> list[int]:
+    """Numbers of which texts with nearly the same words share at least one."""
+    if not words:
+        return [0] * BANDS
+    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
+    hashes = np.unique(np.array(words, np.int64)).view(np.uint64)
+    for i, factor in enumerate(_FACTORS):
+        least[i] = (hashes * factor).min()
+    return (least * _FACTORS[::-1]).reshape(BANDS, BAND_ROWS).sum(axis=1, dtype=np.uint64).view(np.int64).tolist()
 
 
+_WORD = pa.struct([("word", pa.int64()), ("from", pa.int32()), ("upto", pa.int32())])
+_LONGS = pa.list_(pa.int64())
+_FOUND = pa.struct([*[(f"n_{k}", pa.int64()) for k in KINDS], ("spans", pa.string()), ("held", _LONGS), ("sketches", _LONGS), ("words", pa.list_(_WORD))])
 _FOUND_TYPE = (
-    "words long, n_email long, n_ip long, n_card long, n_phone long, spans string, "
-    "near array<struct<value: long, word: long, around: long, from: int, upto: int>>"
+    "n_email long, n_ip long, n_card long, n_phone long, spans string, "
+    "held array<long>, sketches array<long>, words array<struct<word: long, from: int, upto: int>>"
 )
 
 
@@ -114,30 +129,56 @@ def _scan(texts: pa.Array) -> pa.Array:
     for text in (t.as_py() or "" for t in texts):
         spans = find(text)
         row = {f"n_{k}": sum(s[0] == k for s in spans) for k in KINDS}
-        row |= {"words": len(text.encode("utf-8", "replace").split()), "near": neighbours(text, spans)}
-        rows.append(row | {"spans": ",".join(f"{k}:{a}:{b}" for k, a, b in spans)})
+        row |= {"spans": ",".join(f"{k}:{a}:{b}" for k, a, b in spans), "held": [], "sketches": [], "words": []}
+        if spans:
+            words = words_outside(text, spans)
+            held = {_hash(f"{k}:{text[a:b].lower()}") for k, a, b in spans}
+            row |= {"held": sorted(held), "sketches": sketches([w["word"] for w in words]), "words": words}
+        rows.append(row)
     return pa.array(rows, _FOUND)
 
 
-def revealing(found: DataFrame, texts: DataFrame, disclosure: float, support: int) -> DataFrame:
+def _originals(holders: DataFrame) -> DataFrame:
+    """``__row`` and ``original``, the first of the texts that it is a copy of, or itself."""
+    sketched = holders.select("__row", F.posexplode("__found.sketches").alias("band", "sketch"))
+    first = stored(sketched.groupBy("band", "sketch").agg(F.min("__row").alias("first")), "first-texts")
+    return sketched.join(first, ["band", "sketch"]).groupBy("__row").agg(F.min("first").alias("original"))
+
+
+def revealing(found: DataFrame, texts: DataFrame, disclosure: float, doubt: float) -> DataFrame:
     """Pairs of ``value`` and ``word`` where the word gives the value away. ``texts`` has one column."""
-    near = found.select(F.inline("__found.near"))
-    around = near.groupBy("value", "word", "around").agg(F.count(F.lit(1)).alias("n"))
-    pairs = around.groupBy("value", "word").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("places"))
-    pairs = stored(pairs, "word-pairs")
-    values = pairs.groupBy("value").agg(F.sum("together").alias("near_value"))
-    likely = stored(pairs.where(F.col("places") >= support).join(values, "value"), "likely-pairs")
-    words = texts.select(F.explode(F.split(texts[0], f"{SPACE_CLASS}+")).alias("w"))
-    words = words.select(F.xxhash64(F.btrim("w", F.lit(MARKS))).alias("word"))
+    words = F.transform(F.split(texts[0], f"{SPACE_CLASS}+"), lambda w: F.xxhash64(F.btrim(w, F.lit(MARKS))))
+    words = texts.select(F.explode(F.array_distinct(words)).alias("word"))
+    different = max(words.agg(F.approx_count_distinct("word")).first()[0], 1)
+    n_texts = float(max(found.count(), 1))
+
+    holders = found.where(F.size("__found.held") > 0)
+    held = holders.select("__row", F.explode("__found.held").alias("value")).join(_originals(holders), "__row")
+    values = held.groupBy("value", "original").agg(F.count(F.lit(1)).alias("n"))
+    values = values.groupBy("value").agg(F.sum("n").alias("n_value"), F.count(F.lit(1)).alias("originals"))
+    by_chance = F.col("originals") / n_texts
+    # No word can be surer than one that occurs in the value's texts alone, so most values need no pairs.
+    possible = lambda places: F.col(places) * F.log(by_chance) + log(different) <= log(doubt)
+    values = stored(values.where(possible("originals")), "repeated-values")
+
+    own = holders.select("__row", F.explode(F.array_distinct("__found.words.word")).alias("word"))
+    pairs = own.join(held.join(values.select("value"), "value"), "__row")
+    pairs = pairs.groupBy("value", "word", "original").agg(F.count(F.lit(1)).alias("n"))
+    pairs = pairs.groupBy("value", "word").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("places"))
+    likely = stored(pairs.join(values, "value").where(possible("places")), "likely-pairs")
     # Few words are likely: Spark sends them to the texts while they are small, and joins by word beyond that.
     counts = words.join(likely.select("word").distinct(), "word").groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
-    total = found.agg(F.sum("__found.words")).first()[0] or 1
-    content = -F.log2(F.col("near_value") / F.lit(float(total)))
-    gained = content + F.log2(F.col("together") / F.greatest("n_word", "together"))
-    return likely.join(counts, "word").where(gained >= disclosure * content).select("value", "word")
+
+    share = F.col("together") / F.greatest("n_word", "together")
+    content = -F.log2(F.col("n_value") / n_texts)
+    # Chernoff's bound on the chance that so many of the word's texts hold the value.
+    elsewhere = F.when(share < 1, (1 / share - 1) * F.log((1 - share) / F.greatest(1 - by_chance, F.lit(1e-12)))).otherwise(0.0)
+    surprise = F.col("places") * (F.log(share / by_chance) + elsewhere)
+    sure = (share > by_chance) & (log(different) - surprise <= log(doubt))
+    return likely.join(counts, "word").where(sure & (content + F.log2(share) >= disclosure * content)).select("value", "word")
 
 
-def personal_data(docs: DataFrame, text: str = "text", drop_text: bool = False, disclosure: float = 0.95, support: int = 3) -> DataFrame:
+def personal_data(docs: DataFrame, text: str = "text", drop_text: bool = False, disclosure: float = 0.95, doubt: float = 0.05) -> DataFrame:
     """Add counts by kind, ``base_spans`` (found by pattern) and ``spans`` (with revealing words, kind ``word``).
 
     Spans are ``kind:start:end``, joined by commas, in code points, the end exclusive.
@@ -146,12 +187,13 @@ def personal_data(docs: DataFrame, text: str = "text", drop_text: bool = False,
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in new and not (drop_text and c == text)]
     found = docs.select(*rest, F.monotonically_increasing_id().alias("__row"), F.arrow_udf(_scan, _FOUND_TYPE)(text).alias("__found"))
     found = stored(found, "personal-data")
-    words = found.select("__row", F.inline("__found.near"))
-    words = words.join(revealing(found, docs.select(text), disclosure, support), ["value", "word"])
-    words = words.groupBy("__row").agg(F.sort_array(F.collect_set(F.struct("from", "upto"))).alias("__near"))
-    added = F.array_join(F.transform("__near", lambda s: F.concat_ws(":", F.lit("word"), s["from"], s["upto"])), ",")
+    held = found.select("__row", F.explode("__found.held").alias("value"))
+    telling = held.join(revealing(found, docs.select(text), disclosure, doubt), "value")
+    telling = telling.groupBy("__row").agg(F.collect_set("word").alias("__telling"))
+    words = F.filter("__found.words", lambda w: F.array_contains("__telling", w["word"]))
+    added = F.array_join(F.transform(words, lambda w: F.concat_ws(":", F.lit("word"), w["from"], w["upto"])), ",")
     base = F.col("__found.spans")
-    return found.join(words, "__row", "left").select(
+    return found.join(telling, "__row", "left").select(
         *rest,
         *[F.col(f"__found.n_{k}").alias(f"n_{k}") for k in KINDS],
         base.alias("base_spans"),

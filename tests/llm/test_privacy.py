@@ -52,6 +52,17 @@ def test_word_beside_one_value_only_is_masked(spark):
     assert all(r["masked"] == r["text"] and r["spans"] == "" for r in rows[6:])
 
 
+def test_name_is_masked_throughout_the_two_texts_that_hold_its_address(spark):
+    # Addresses and names are made up for the test.
+    texts = [f"Quillbert {prose(i, 40)} Quillbert, {prose(50 + i, 40)} quill@example.org {prose(90 + i, 40)} Quillbert" for i in range(2)]
+    copied = f"Ottoline {prose(7, 60)} otto@example.org"
+    texts += [copied, copied + " again"] + [prose(200 + i, 60) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = personal_data(docs).withColumn("masked", masked("text", "spans")).orderBy("doc_id").collect()
+    assert [r["masked"] for r in rows[:2]] == [t.replace("Quillbert", "[WORD]").replace("quill@example.org", "[EMAIL]") for t in texts[:2]]
+    assert all("Ottoline" in r["masked"] and "[WORD]" not in r["masked"] for r in rows[2:4])  # a copy proves nothing
+
+
 def test_odd_rows(spark, folder, no_docs):
     rows = document_personal_data(spark, folder).collect()
     assert len(rows) == len(odd_texts()) + 2
