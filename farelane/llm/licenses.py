@@ -6,8 +6,11 @@ subsequence is kept, and the gaps between anchors are aligned the same way. The
 share of the notice's words that find their place is its coverage, so reflowed,
 quoted or slightly edited notices are found as well.
 
-Case and punctuation don't count. Null and empty texts hold no notice. Of a
-notice that a text repeats, the best place is reported, the first of equals.
+The words that tell licenses apart (versions, NonCommercial, Lesser and the like)
+must all match, and none may stand in the text alone. Every place is reported
+once, with the notice that explains most of its words; one with a version goes first.
+
+Case and punctuation don't count. Null and empty texts hold no notice.
 """
 
 from __future__ import annotations
@@ -15,7 +18,8 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +41,77 @@ NOTICES = {
     "CC-BY-4.0": "Licensed under a Creative Commons Attribution 4.0 International License",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
 }
+
+
+def _gnu() -> Iterator[tuple[str, str]]:
+    for name, kind, versions in (("GPL", "", ("1", "2", "3")), ("LGPL", "Lesser ", ("2.1", "3")), ("LGPL", "Library ", ("2",)), ("AGPL", "Affero ", ("3",))):
+        title = f"GNU {kind}General Public License"
+        yield name, f"under the terms of the {title}"
+        yield name, f"licensed under the {title}"
+        for v in versions:
+            full = f"{name}-{v}" if "." in v else f"{name}-{v}.0"
+            yield full, f"under the terms of the {title} as published by the Free Software Foundation; either version {v} of the License, or (at your option) any later version"
+            yield full, f"under the terms of the {title} as published by the Free Software Foundation; version {v} of the License"
+            yield full, f"under the terms of the {title} version {v} as published by the Free Software Foundation"
+            for form in (f"{title} version {v}", f"{title} v{v}", f"{title} {v}", f"version {v} of the {title}", f"under the {name} version {v}", f"under the {name} v{v}", f"under the {name}v{v}", f"under {full}"):
+                yield full, form
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    long = {"NC": ("NonCommercial", "Non-Commercial"), "SA": ("ShareAlike", "Share Alike"), "ND": ("NoDerivatives", "NoDerivs", "No Derivatives")}
+    for parts in ((), ("SA",), ("ND",), ("NC",), ("NC", "SA"), ("NC", "ND")):
+        short = "-".join(("BY", *parts))
+        titles = {"-".join(("Attribution", *words)) for words in product(*(long[p] for p in parts))}
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            yield f"CC-{short}-{version}", f"CC {short} {version}"
+            for title in sorted(titles):
+                yield f"CC-{short}-{version}", f"Creative Commons {title} {version}"
+        for title in sorted(titles):
+            yield f"CC-{short}", f"Creative Commons {title} License"
+
+
+#: Other wordings, standard headers and titles of full texts. Names without a version are for notices that give none.
+WORDINGS = [
+    *_gnu(),
+    *_creative_commons(),
+    ("Apache-2.0", "Apache License Version 2.0"),
+    ("Apache-2.0", "under the Apache License 2.0"),
+    ("Apache-2.0", "under the Apache 2.0 License"),
+    ("Apache-1.1", "Apache Software License Version 1.1"),
+    ("MIT", "under the MIT License"),
+    ("MIT", "under the terms of the MIT License"),
+    ("ISC", "under the ISC License"),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("BSD", "under the BSD License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-2.0", "under the Mozilla Public License 2.0"),
+    ("EPL-1.0", "Eclipse Public License v1.0"),
+    ("EPL-1.0", "Eclipse Public License version 1.0"),
+    ("EPL-2.0", "Eclipse Public License v2.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0"),
+    ("EPL-2.0", "Eclipse Public License version 2.0"),
+    ("BSL-1.0", "Boost Software License Version 1.0"),
+    ("Artistic-2.0", "Artistic License 2.0"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    (
+        "Zlib",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable "
+        "for any damages arising from the use of this software",
+    ),
+]
 WORD = re.compile(r"[^\W_]+")
+VERSION = re.compile(r"(?:[al]?gpl)?v?[0-9]")
+VARIANTS = frozenset("nc sa nd noncommercial commercial sharealike alike noderivatives noderivs derivatives lesser library affero".split())
+NAMES = frozenset("apache mit isc bsd mozilla eclipse boost artistic gnu gpl lgpl agpl".split())
 
 
 def align(notice: list[str], text: list[str]) -> list[tuple[int, int]]:
@@ -83,57 +157,68 @@ def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 class Scanner:
     """Finds notices in one text after another."""
 
-    def __init__(self, notices: Mapping[str, str], coverage: float):
-        self.notices = {name: WORD.findall(text.lower()) for name, text in notices.items()}
+    def __init__(self, notices: Sequence[tuple[str, str]], coverage: float):
+        self.notices = [(name, WORD.findall(text.lower())) for name, text in notices]
+        self.versioned = [any(map(VERSION.fullmatch, words)) for _, words in self.notices]
         self.coverage = coverage
-        self.of_word: dict[str, list[str]] = {}
-        for name, words in self.notices.items():
-            for word in set(words):
-                self.of_word.setdefault(word, []).append(name)
+        self.of_word: dict[str, list[tuple[int, int]]] = {}
+        for k, (_, words) in enumerate(self.notices):
+            # A place that lacks all of these words can't reach the coverage; long words are rare in other text.
+            count, left = Counter(words), len(words)
+            for word in sorted(count, key=lambda w: (-len(w), w)):
+                if left < coverage * len(words):
+                    break
+                left -= count[word]
+                self.of_word.setdefault(word, []).extend((k, i) for i, w in enumerate(words) if w == word)
 
     def scan(self, text: str) -> Iterator[tuple[str, float, int, int]]:
-        """(notice, coverage, first word, last word) of each notice that is covered well enough."""
+        """(notice, coverage, first word, last word) of each place that is covered well enough."""
         words = WORD.findall(text.lower())
-        places: dict[str, list[int]] = {}
-        for i, word in enumerate(words):
-            if word in self.of_word:
-                for name in self.of_word[word]:
-                    places.setdefault(name, []).append(i)
-        for name, at in places.items():
-            best = max((self._covered(name, words, start) for start in self._starts(name, words, at)), default=(0.0, 0, 0))
-            if best[0] >= self.coverage:
-                yield name, best[0], -best[1], best[2]
-
-    def _starts(self, name: str, words: list[str], at: list[int]) -> Iterator[int]:
-        """Starts of the windows, of 1.5 times the notice's length, that hold enough of its words."""
-        notice = self.notices[name]
-        width, different = len(notice) * 3 // 2, len(set(notice))
-        held: Counter[str] = Counter()
-        first = 0
-        for i in at:
-            held[words[i]] += 1
-            while i - at[first] >= width:
-                gone = words[at[first]]
-                held[gone] -= 1
-                if not held[gone]:
-                    del held[gone]
-                first += 1
-            if len(held) >= self.coverage * different:
-                yield at[first]
-
-    def _covered(self, name: str, words: list[str], start: int) -> tuple[float, int, int]:
-        notice = self.notices[name]
-        pairs = align(notice, words[start : start + len(notice) * 3 // 2])
-        return (len(pairs) / len(notice), -(start + pairs[0][1]), start + pairs[-1][1]) if pairs else (0.0, 0, 0)
-
-
-def license_notices(docs: DataFrame, id: str = "doc_id", text: str = "text", notices: Mapping[str, str] = NOTICES, coverage: float = 0.85) -> DataFrame:
-    """One row per text and notice found: the id, ``license``, ``coverage``, ``first_word`` and ``last_word``."""
+        found = set()
+        for at, word in enumerate(words):
+            for k, i in self.of_word.get(word, ()):
+                place = self._covered(k, words, at - i)
+                if place:
+                    found.add(place)
+        taken, out = bytearray(len(words)), []
+        # A notice that names the version says more than one that doesn't.
+        for matched, first, last, k in sorted(found, key=lambda p: (not self.versioned[p[3]], -p[0], p[2] - p[1], p[1], p[3])):
+            if not any(taken[first : last + 1]):
+                taken[first : last + 1] = b"\1" * (last + 1 - first)
+                name, notice = self.notices[k]
+                out.append((name, matched / len(notice), first, last))
+        yield from sorted(out, key=lambda row: row[2])
+
+    def _covered(self, k: int, words: list[str], start: int) -> tuple[int, int, int, int] | None:
+        """Matched words, first and last word, and ``k``, if the notice stands about ``start``, give or take half its length."""
+        notice = self.notices[k][1]
+        begin = max(0, start - len(notice) // 2)
+        near = words[begin : start + len(notice) * 3 // 2]
+        different = set(notice)
+        if len(different.intersection(near)) < len(different) - (1 - self.coverage) * len(notice) - 1e-9:
+            return None
+        pairs = align(notice, near)
+        if len(pairs) < self.coverage * len(notice):
+            return None
+        ours, theirs = {i for i, _ in pairs}, {j for _, j in pairs}
+        if any(i not in ours and (w in VARIANTS or w in NAMES or VERSION.fullmatch(w)) for i, w in enumerate(notice)):
+            return None
+        first, last = pairs[0][1], pairs[-1][1]
+        if any(j not in theirs and (near[j] in VARIANTS or self.versioned[k] and VERSION.fullmatch(near[j])) for j in range(first, last + 1)):
+            return None
+        return len(pairs), begin + first, begin + last, k
+
+
+def license_notices(docs: DataFrame, id: str = "doc_id", text: str = "text", notices: Mapping[str, str] | None = None, coverage: float = 0.85) -> DataFrame:
+    """One row per place of a notice: the id, ``license``, ``coverage``, ``first_word`` and ``last_word``.
+
+    Without ``notices`` (text by name), all of ``NOTICES`` and ``WORDINGS`` are looked for.
+    """
     kind = docs.schema[id].dataType.simpleString()
-    notices = dict(notices)
+    looked_for = [*NOTICES.items(), *WORDINGS] if notices is None else list(notices.items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = Scanner(notices, coverage)
+        scanner = Scanner(looked_for, coverage)
         for batch in batches:
             found = [(key, *row) for key, body in zip(*(c.to_pylist() for c in batch.columns)) for row in scanner.scan(body or "")]
             types = [batch.schema.field(0).type, pa.string(), pa.float64(), pa.int64(), pa.int64()]

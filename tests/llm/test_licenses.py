@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from texts import odd_texts, prose
 
-from farelane.llm.licenses import NOTICES, align, document_licenses, license_notices
+from farelane.llm.licenses import NOTICES, WORDINGS, Scanner, align, document_licenses, license_notices
 
 
 def test_alignment_is_ascending_and_matches_words():
@@ -45,6 +46,35 @@ def test_a_few_changed_words_do_not_hide_a_long_notice(spark):
     assert [r["license"] for r in found] == ["BSD"] and found[0]["coverage"] < 1
 
 
+@pytest.mark.parametrize(
+    "text, license",
+    [
+        ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License", "GPL"),
+        ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+        ("modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License", "LGPL-2.1"),
+        ("Licensed under the MIT License", "MIT"),
+        ("Licensed under CC BY 4.0", "CC-BY-4.0"),
+        ("Licensed under CC BY-SA 3.0", "CC-BY-SA-3.0"),
+        ("Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "CC-BY-NC-4.0"),
+        ("GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007", "AGPL-3.0"),
+    ],
+)
+def test_versions_and_variants_are_told_apart(text, license):
+    found = list(Scanner([*NOTICES.items(), *WORDINGS], 0.85).scan(f"{prose(1, 30)} {text}. {prose(2, 30)}"))
+    assert [row[0] for row in found] == [license]
+
+
+def test_every_wording_is_found_under_its_name():
+    scanner = Scanner([*NOTICES.items(), *WORDINGS], 0.85)
+    assert [(name, text) for name, text in WORDINGS if [row[0] for row in scanner.scan(f"{prose(1, 30)} {text}. {prose(2, 30)}")] != [name]] == []
+
+
+def test_every_place_of_a_repeated_notice_is_reported():
+    text = f"{NOTICES['MIT']}. {prose(3, 40)} " * 3
+    found = list(Scanner([*NOTICES.items(), *WORDINGS], 0.85).scan(text))
+    assert [(row[0], row[2]) for row in found] == [("MIT", 0), ("MIT", 45), ("MIT", 90)]
+
+
 def test_odd_rows(spark, folder, no_docs):
     assert odd_texts()[0] is None and document_licenses(spark, folder).count() == 0
     assert license_notices(no_docs).count() == 0
