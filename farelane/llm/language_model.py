@@ -14,8 +14,8 @@ the probability under the next shorter context:
 
     P(w | context) = (n(context w) + strength * P(w | shorter)) / (n(context) + strength)
 
-Quantised shares are rounded down, so probabilities never sum to more than 1 in
-a model of word pairs. Nothing is pruned: the model grows with the texts.
+Quantised counts are rounded down for the n-gram and up for its context, so
+probabilities never sum to more than 1. Nothing is pruned: the model grows with the texts.
 
 Null and empty texts consist of the end token alone. Repeated rows are scored,
 and learned from, one by one. Without texts to learn from, all words are equal.
@@ -210,7 +210,8 @@ def _score(order: int, shards: int, often: np.ndarray, total: int, different: in
                 p = (n[gram] + 0.1) / (total + 0.1 * (different + 1))
                 known = np.add.reduceat((n[gram] > 0).astype(np.int64), starts)
                 base = np.add.reduceat(np.log10(p), starts)
-            seen = n[gram]
+            # As contexts, quantised counts stand for the largest number that they can mean.
+            seen = (np.where(n > 0, np.ceil(n * 2 ** (1 / STEPS) - 1e-9) - 1, 0) if level else n)[gram]
         columns = {
             "id": pa.array(block.ids, blocks.schema.field("ids").type.value_type),
             "n_tokens": pa.array(block.lengths, pa.int64()) if texts else pa.array([], pa.int64()),
@@ -224,7 +225,7 @@ def _score(order: int, shards: int, often: np.ndarray, total: int, different: in
     return run
 
 
-def log_probabilities(docs: DataFrame, learn: Column, id: str = "doc_id", text: str = "text", order: int = 2, strength: float = 200.0) -> DataFrame:
+def log_probabilities(docs: DataFrame, learn: Column, id: str = "doc_id", text: str = "text", order: int = 3, strength: float = 200.0) -> DataFrame:
     """log10 probabilities of all texts under a model of those where ``learn`` is true.
 
     Columns: the id, ``n_tokens``, ``n_known`` (tokens that occur in the learned

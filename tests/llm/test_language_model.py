@@ -11,8 +11,9 @@ import numpy as np
 import pytest
 from texts import odd_texts, prose
 
-from farelane.llm.language_model import document_probabilities
+from farelane.llm.language_model import document_probabilities, log_probabilities
 from farelane.llm.succinct import Ascending
+from farelane.llm.tables import held_out
 
 
 def tokens(text):
@@ -23,35 +24,50 @@ def learned(i):
     return zlib.crc32(str(i).encode()) % 10 != 0
 
 
-def plain_scores(texts, strength=200.0):
-    words, pairs = Counter(), Counter()
+def plain_scores(texts, order, strength=200.0):
+    grams, contexts = Counter(), Counter()
+
+    def places(text):
+        padded = [None] * (order - 1) + tokens(text)
+        for at in range(order - 1, len(padded)):
+            yield [(tuple(padded[at - n : at]), padded[at]) for n in range(order)]
+
     for i, t in texts:
         if learned(i):
-            words.update(tokens(t))
-            pairs.update(zip([None, *tokens(t)], tokens(t)))
-    total, different = sum(words.values()), len(words)
+            for place in places(t):
+                grams.update(place)
+                contexts.update(context for context, _ in place)
+    total, different = contexts[()], sum(context == () for context, _ in grams)
     out = {}
     for i, t in texts:
-        base = score = 0.0
-        for before, word in zip([None, *tokens(t)], tokens(t)):
-            p = (words[word] + 0.1) / (total + 0.1 * (different + 1))
+        base = score = known = 0
+        for place in places(t):
+            p = (grams[place[0]] + 0.1) / (total + 0.1 * (different + 1))
+            known += grams[place[0]] > 0
             base += log10(p)
-            score += log10((pairs[before, word] + strength * p) / (words[before] + strength))
-        out[i] = len(tokens(t)), sum(words[w] > 0 for w in tokens(t)), total, base, score
+            for context, word in place[1:]:
+                p = (grams[context, word] + strength * p) / (contexts[context] + strength)
+            score += log10(p)
+        out[i] = len(tokens(t)), known, total, base, score
     return out
 
 
-def test_scores_match_plain_counts(spark, tmp_path):
-    texts = list(enumerate(odd_texts() + [prose(i, 3 * i) for i in range(80)] + ["Fresh WORDS", "fresh words"]))
-    spark.createDataFrame(texts, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    got = {r["doc_id"]: r for r in document_probabilities(spark, str(tmp_path)).collect()}
-    want = plain_scores(texts)
+@pytest.mark.parametrize("order", [2, 3, 4, None])
+def test_scores_match_plain_counts(spark, tmp_path, order):
+    texts = list(enumerate(odd_texts() + [prose(i, 3 * i) for i in range(80)] + ["Fresh WORDS", "fresh words"] + ["one two three four five"] * 300))
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    if order:
+        got = {r["doc_id"]: r for r in log_probabilities(docs, ~held_out("doc_id", 10), order=order).collect()}
+    else:
+        docs.write.parquet(f"{tmp_path}/documents.parquet")
+        got = {r["doc_id"]: r for r in document_probabilities(spark, str(tmp_path)).collect()}
+        assert all(r["held_out"] == (not learned(i)) for i, r in got.items())
+    want = plain_scores(texts, order or 3)
     assert got.keys() == want.keys()
     for i, (n, known, total, base, score) in want.items():
         assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (n, known, total)
-        assert got[i]["held_out"] == (not learned(i))
         assert got[i]["base_score"] == pytest.approx(base, rel=1e-9)
-        # Counts are kept in steps of an eighth of a doubling, rounded down.
+        # Counts are kept in steps of an eighth of a doubling, rounded so that scores never rise.
         assert score - 0.04 * n <= got[i]["score"] <= score + 1e-6
 
 
