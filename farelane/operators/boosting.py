@@ -27,6 +27,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -36,6 +37,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from farelane.operators.flat_trees import NODE, FlatTrees
+from farelane.operators.histogram_trees import Growth, fit_ensembles
 from farelane.session import checkpoint_dir
 
 _G, _Y, _P, _NODE = "__g", "__y", "__p", "__node"
@@ -96,6 +99,22 @@ class BoostedModel:
     def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         return df.withColumn(out, self.prediction())
 
+    def flat(self) -> FlatTrees:
+        """The same trees as arrays, for features in the order of ``features``."""
+        trees = []
+        for tree in self.trees:
+            ids = sorted([*tree.nodes, *tree.leaves])
+            place, out = {id: i for i, id in enumerate(ids)}, np.zeros(len(ids), NODE)
+            for i, id in enumerate(ids):
+                if id in tree.leaves:
+                    out[i]["left"] = out[i]["right"] = i
+                    out[i]["value"] = tree.leaves[id]
+                else:
+                    s = tree.nodes[id]
+                    out[i] = (s.feature, s.threshold, s.missing_left, place[s.left], place[s.right], 0.0, 0, s.score, i + 1)
+            trees.append(out)
+        return FlatTrees.of(len(self.features), self.base_score, trees)
+
     def to_json(self) -> str:
         return json.dumps(
             {"features": self.features, "base_score": self.base_score, "eta": self.eta, "lam": self.lam, "trees": [t.to_json() for t in self.trees]}
@@ -255,6 +274,8 @@ class RegularisedBoosting:
         data = self._prepare(df).persist()
         try:
             base = data.agg(F.avg(_Y)).first()[0]
+            if base is None:
+                raise ValueError("no labelled rows to fit on")
             model = BoostedModel(self.features, float(base), [], self.eta, self.lam)
             cols = [F.col(f"__f{i}") for i in range(len(self.features))]
             current = data.withColumn(_P, F.lit(float(base)))
@@ -321,14 +342,13 @@ def _route(tree: Tree, cols: list[Column], node: int = 0) -> Column:
     return F.when(go_left, _route(tree, cols, s.left)).otherwise(_route(tree, cols, s.right))
 
 
-def _slots(df: DataFrame, features: str, size: int) -> DataFrame:
-    return df.withColumns({f"__slot{i}": F.get(F.col(features), F.lit(i)) for i in range(size)})
-
-
 class RegularisedTrees(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
-    """:class:`RegularisedBoosting` over an ``array<double>`` column, as a stage that is saved with its pipeline."""
+    """The same objective over an ``array<double>`` column and quantile thresholds, as a stage that is saved with its pipeline.
 
-    settings = Param(Params._dummy(), "settings", "JSON object of RegularisedBoosting settings", TypeConverters.toString)
+    ``settings`` are those of :class:`Growth`, and ``max_bins``.
+    """
+
+    settings = Param(Params._dummy(), "settings", "JSON object of growth settings", TypeConverters.toString)
 
     @keyword_only
     def __init__(
@@ -339,24 +359,32 @@ class RegularisedTrees(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol,
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "RegularisedTreesModel":
-        first = dataset.select(F.size(self.getFeaturesCol())).first()
-        if first is None:
-            raise ValueError("no rows to fit on")
-        solver = RegularisedBoosting([f"__slot{i}" for i in range(first[0])], self.getLabelCol(), **json.loads(self.getOrDefault(self.settings)))
-        fitted = solver.fit(_slots(dataset, self.getFeaturesCol(), first[0]))
-        return self._copyValues(RegularisedTreesModel(trees=fitted.to_json()))
+        return self.fit_each(dataset, [json.loads(self.getOrDefault(self.settings))])[0]
+
+    def fit_each(self, dataset: DataFrame, settings: list[dict]) -> list["RegularisedTreesModel"]:
+        """One model for each of ``settings``, all grown together over the same rows and bins."""
+        bins = {s.get("max_bins", 256) for s in settings}
+        if len(bins) > 1:
+            raise ValueError("models that grow together share one max_bins")
+        growth = [Growth(**{k: v for k, v in s.items() if k != "max_bins"}) for s in settings]
+        fitted = fit_ensembles(dataset, self.getFeaturesCol(), self.getLabelCol(), growth, *bins)
+        return [self._copyValues(RegularisedTreesModel(trees=f.to_json())).set_settings(s) for f, s in zip(fitted, settings)]
 
 
 class RegularisedTreesModel(Model, HasFeaturesCol, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
     settings = Param(Params._dummy(), "settings", "JSON object of the settings it was fitted with", TypeConverters.toString)
-    trees = Param(Params._dummy(), "trees", "the fitted model as JSON", TypeConverters.toString)
+    trees = Param(Params._dummy(), "trees", "the fitted trees as JSON", TypeConverters.toString)
 
     @keyword_only
     def __init__(self, *, trees: str | None = None):
         super().__init__()
         self._set(**self._input_kwargs)
 
+    def set_settings(self, settings: dict) -> "RegularisedTreesModel":
+        return self._set(settings=json.dumps(settings))
+
+    def ensemble(self) -> FlatTrees:
+        return FlatTrees.from_json(self.getOrDefault(self.trees))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        model = BoostedModel.from_json(self.getOrDefault(self.trees))
-        wide = _slots(dataset, self.getFeaturesCol(), len(model.features))
-        return model.transform(wide, self.getPredictionCol()).drop(*model.features)
+        return dataset.withColumn(self.getPredictionCol(), self.ensemble().prediction(self.getFeaturesCol()))

@@ -5,7 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from farelane.operators import histogram_trees
 from farelane.operators.boosting import RegularisedBoosting
+from farelane.operators.flat_trees import FlatTrees
+from farelane.operators.histogram_trees import Growth, fit_ensembles
 
 
 def brute_force(X, y, rounds, depth, eta, lam, gamma=0.0):
@@ -72,3 +77,89 @@ def test_model_round_trips_through_json(spark):
     a = [r[0] for r in model.transform(df).select("prediction").collect()]
     b = [r[0] for r in again.transform(df).select("prediction").collect()]
     assert a == b
+
+
+def arrays(spark, X, y, partitions=3):
+    rows = [([None if np.isnan(v) else float(v) for v in x], float(t)) for x, t in zip(X, y)]
+    return spark.createDataFrame(rows, "features array<double>, label double").repartition(partitions)
+
+
+@pytest.mark.parametrize("depth", [1, 3])
+def test_merged_histograms_match_brute_force(spark, depth):
+    X, y = data(4, 200)  # fewer rows than bins, so that every value is a threshold
+    (trees,) = fit_ensembles(arrays(spark, X, y), "features", "label", [Growth(rounds=10, depth=depth)])
+    np.testing.assert_allclose(trees.predict(X), brute_force(X, y, 10, depth, 0.3, 1.0), rtol=1e-9, atol=1e-9)
+
+
+def test_trees_do_not_depend_on_partitions_or_company(spark, monkeypatch):
+    X, y = data(5, 300)  # few enough for exact quantiles
+    alone = [fit_ensembles(arrays(spark, X, y, n), "features", "label", [Growth(rounds=12, depth=4)], 32)[0] for n in (1, 7)]
+    monkeypatch.setattr(histogram_trees, "DIRECT", 0)  # sums are added up in the cluster
+    together = fit_ensembles(arrays(spark, X, y), "features", "label", [Growth(rounds=2, depth=2), Growth(rounds=12, depth=4)], 32)
+    assert alone[0].to_json() == alone[1].to_json() == together[1].to_json()
+    assert len(together[0].roots) == 2
+
+
+def test_flat_trees_score_like_expressions(spark):
+    X, y = data(6, 300)
+    rows = arrays(spark, X, y).select("*", *[F.get("features", F.lit(i)).alias(c) for i, c in enumerate("abc")])
+    model = RegularisedBoosting(["a", "b", "c"], "label", rounds=3, depth=3).fit(rows)
+    flat = model.flat()
+    again = FlatTrees.from_json(flat.to_json())
+    scored = rows.select(model.prediction().alias("expression"), again.prediction("features").alias("walked"))
+    assert scored.where("expression = walked").count() == 300
+    missing = spark.range(1).select(again.prediction(F.lit(None).cast("array<double>")))
+    assert missing.first()[0] == flat.predict(np.full((1, 3), np.nan))[0]
+
+
+def test_leaf_limit_splits_the_best_leaf_first(spark):
+    X, y = data(7, 240)
+    (trees,) = fit_ensembles(arrays(spark, X, y), "features", "label", [Growth(rounds=2, depth=None, leaves=9, eta=1.0)])
+    g = np.full(len(y), y.mean()) - y
+    for root, end in zip(trees.roots, [*trees.roots[1:], len(trees.nodes)]):
+        nodes = trees.nodes[root:end]
+        assert (nodes["step"] == 0).sum() == 9
+        open_ = {0: np.arange(len(y))}
+        for step in range(1, 9):  # by brute force, no open leaf has a better split than the one taken
+            at = int(np.flatnonzero(nodes["step"] == step)[0])
+            best = {leaf: best_score(X[rows], g[rows]) for leaf, rows in open_.items()}
+            assert nodes[at]["score"] == pytest.approx(best[at]) == pytest.approx(max(best.values()))
+            rows, x = open_[at], X[open_.pop(at), nodes[at]["feature"]]
+            left = (x <= nodes[at]["threshold"]) | (np.isnan(x) & nodes[at]["missing_left"])
+            open_[nodes[at]["left"] - root], open_[nodes[at]["right"] - root] = rows[left], rows[~left]
+        for leaf, rows in open_.items():
+            assert nodes[leaf]["rows"] == len(rows)
+            g[rows] += nodes[leaf]["value"]
+
+
+def best_score(X, g, lam=1.0):
+    """The highest score of any split of these rows, 0 if none gains."""
+    part = lambda rows: g[rows].sum() ** 2 / (rows.sum() + lam)
+    best = 0.0
+    for x in X.T:
+        for t in np.unique(x[~np.isnan(x)]):
+            for left in (x <= t, (x <= t) | np.isnan(x)):
+                if left.any() and not left.all():
+                    best = max(best, part(left) + part(~left) - part(np.ones(len(g), bool)))
+    return best
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_directions_hold_on_a_grid(spark, direction):
+    X, y = data(8, 600)
+    y = direction * (y + 10 * np.sin(3 * np.nan_to_num(X[:, 1])))  # wavy in the feature that must not wave
+    (trees,) = fit_ensembles(arrays(spark, X, y), "features", "label", [Growth(rounds=15, depth=4, directions={1: direction})], 64)
+    grid = np.linspace(-4, 4, 200)
+    for row in X[:50]:
+        line = np.repeat(row[None], len(grid), axis=0)
+        line[:, 1] = grid
+        assert (direction * np.diff(trees.predict(line)) >= -1e-12).all()
+    assert np.mean((trees.predict(X) - y) ** 2) < y.var()
+
+
+def test_no_labelled_rows(spark):
+    rows = spark.createDataFrame([([1.0], None)], "features array<double>, label double")
+    with pytest.raises(ValueError, match="no labelled rows"):
+        fit_ensembles(rows, "features", "label", [Growth()])
+    with pytest.raises(ValueError, match="no labelled rows"):
+        RegularisedBoosting(["x"], "label").fit(rows.select(F.lit(1.0).alias("x"), "label"))
