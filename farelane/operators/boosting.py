@@ -366,7 +366,7 @@ class RegularisedTrees(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol,
         bins = {s.get("max_bins", 256) for s in settings}
         if len(bins) > 1:
             raise ValueError("models that grow together share one max_bins")
-        growth = [Growth(**{k: v for k, v in s.items() if k != "max_bins"}) for s in settings]
+        growth = [Growth.of({k: v for k, v in s.items() if k != "max_bins"}) for s in settings]
         fitted = fit_ensembles(dataset, self.getFeaturesCol(), self.getLabelCol(), growth, *bins)
         return [self._copyValues(RegularisedTreesModel(trees=f.to_json())).set_settings(s) for f, s in zip(fitted, settings)]
 

@@ -9,7 +9,7 @@ from pyspark.ml.regression import GBTRegressor
 
 from farelane.operators.boosting import RegularisedTrees
 from farelane.operators.encoders import ArrayToVector, ConcatFeatures, FitTogether, OneHotCategories, StandardScale
-from farelane.operators.features import trip_features
+from farelane.operators.features import pickup_features, trip_features
 from farelane.operators.stages import FunctionStage
 from farelane.sources.tables import DISTANCE, LABEL
 
@@ -21,21 +21,23 @@ DEFAULT_SEED = 42
 DEFAULT_BINS = 256
 
 
-def feature_stages() -> list:
+def feature_stages(duration: bool = True) -> list:
     """Unfitted stages that turn raw trip rows into the ``features`` array and vector.
 
     Order of the 33 slots when every value occurs: 24 hours, 7 weekdays,
-    scaled distance, scaled duration.
+    scaled distance, scaled duration. Without ``duration``, the last slot and
+    the dropoff that it is computed from are left out.
     """
+    numbers = {DISTANCE: "distance_scaled"} | ({"trip_duration": "duration_scaled"} if duration else {})
     encoders = [
         OneHotCategories(inputCol="pickup_hour", outputCol="hour_onehot"),
         OneHotCategories(inputCol="pickup_dow", outputCol="dow_onehot"),
-        StandardScale(inputCols=[DISTANCE, "trip_duration"], outputCols=["distance_scaled", "duration_scaled"]),
+        StandardScale(inputCols=list(numbers), outputCols=list(numbers.values())),
     ]
     return [
-        FunctionStage.of(trip_features),
+        FunctionStage.of(trip_features if duration else pickup_features),
         FitTogether(encoders),
-        ConcatFeatures(inputCols=["hour_onehot", "dow_onehot", "distance_scaled", "duration_scaled"], outputCol="features"),
+        ConcatFeatures(inputCols=["hour_onehot", "dow_onehot", *numbers.values()], outputCol="features"),
     ]
 
 
@@ -75,10 +77,10 @@ def boosted_trees(
     return regressor.setParams(**settings)
 
 
-def fare_pipeline(label: str = LABEL, **regressor) -> Pipeline:
+def fare_pipeline(label: str = LABEL, duration: bool = True, **regressor) -> Pipeline:
     """Feature stages, the vector the learner reads, and the regressor, as one estimator."""
     return Pipeline(
-        stages=[*feature_stages(), ArrayToVector(inputCol="features", outputCol="features_vec"), boosted_trees(label, **regressor)]
+        stages=[*feature_stages(duration), ArrayToVector(inputCol="features", outputCol="features_vec"), boosted_trees(label, **regressor)]
     )
 
 
@@ -88,19 +90,38 @@ def regularised_pipeline(
     depth: int = DEFAULT_DEPTH,
     learning_rate: float = DEFAULT_LEARNING_RATE,
     seed: int = DEFAULT_SEED,
+    duration: bool = True,
     **settings,
 ) -> Pipeline:
     """Feature stages and the L2-regularised learner, which reads missing features as missing.
 
-    The learner draws nothing at random, so ``seed`` changes nothing.
+    The learner draws nothing at random, so ``seed`` changes nothing. ``directions`` gives
+    numbers in which scores must only rise or fall, as in ``{"trip_distance": "rising"}``.
     """
-    chosen = {"rounds": trees, "depth": depth, "eta": learning_rate, "max_bins": DEFAULT_BINS} | settings
-    return Pipeline(stages=[*feature_stages(), RegularisedTrees(featuresCol="features", labelCol=label, settings=json.dumps(chosen))])
+    learner = RegularisedTrees(featuresCol="features", labelCol=label, settings=json.dumps(growth_settings(trees, depth, learning_rate, duration, **settings)))
+    return Pipeline(stages=[*feature_stages(duration), learner])
 
 
-def run_params(trees: int, depth: int, learning_rate: float, seed: int, **settings) -> dict[str, str]:
-    """Run parameters as text, under the names common to boosting libraries."""
+DIRECTIONS = {"rising": 1, "falling": -1, "free": 0}
+
+
+def growth_settings(
+    trees: int = DEFAULT_TREES, depth: int | None = DEFAULT_DEPTH, learning_rate: float = DEFAULT_LEARNING_RATE, duration: bool = True, **settings
+) -> dict:
+    """Settings of the regularised learner for the slots of :func:`feature_stages`; bad directions fail here."""
+    numbers = [DISTANCE, "trip_duration"] if duration else [DISTANCE]
+    directions = settings.pop("directions", {})
+    if not set(directions) <= set(numbers) or not set(directions.values()) <= set(DIRECTIONS):
+        raise ValueError(f"directions must be {', '.join(DIRECTIONS)} for {', '.join(numbers)}, not {directions}")
+    # The numbers are the last slots, however many categories there are.
+    slots = {numbers.index(name) - len(numbers): DIRECTIONS[d] for name, d in directions.items() if DIRECTIONS[d]}
+    return {"rounds": trees, "depth": depth, "eta": learning_rate, "max_bins": DEFAULT_BINS, "directions": slots} | settings
+
+
+def run_params(trees: int, depth: int | None, learning_rate: float, seed: int, regularised: bool = False, **settings) -> dict[str, str]:
+    """Run parameters as text, under the names common to boosting libraries, and the learner that they went to."""
     return {
+        "learner": "RegularisedTrees" if regularised else "GBTRegressor",
         "objective": "reg:squarederror",
         "random_state": str(seed),
         "n_estimators": str(trees),

@@ -25,6 +25,12 @@ def with_time_features(df: DataFrame, pickup: str = PICKUP, dropoff: str = DROPO
     )
 
 
+def pickup_features(df: DataFrame, pickup: str = PICKUP) -> DataFrame:
+    """Append ``pickup_dow`` and ``pickup_hour`` and drop the pickup; the dropoff is never read."""
+    p = wall_clock(pickup, df.schema[pickup].dataType)
+    return df.withColumns({"pickup_dow": weekday(p), "pickup_hour": hour(p)}).drop(pickup)
+
+
 def trip_features(df: DataFrame, pickup: str = PICKUP, dropoff: str = DROPOFF) -> DataFrame:
     """Every column but the two timestamps, then ``pickup_dow``, ``pickup_hour``, ``trip_duration``.
 

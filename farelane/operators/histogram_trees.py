@@ -44,7 +44,11 @@ DIRECT = 1 << 17
 
 @dataclass(frozen=True)
 class Growth:
-    """Settings of one model. ``directions`` maps a feature to 1 (scores never fall as it grows) or -1 (never rise)."""
+    """Settings of one model.
+
+    ``directions`` maps a feature to 1 (scores never fall as it grows) or -1 (never
+    rise); features may be counted from the end, as in -1 for the last one.
+    """
 
     rounds: int = 100
     depth: int | None = 6
@@ -54,6 +58,11 @@ class Growth:
     gamma: float = 0.0
     directions: dict[int, int] = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, settings: dict) -> Growth:
+        """From settings that went through JSON, where keys are text."""
+        return cls(**settings | {"directions": {int(f): d for f, d in settings.get("directions", {}).items()}})
+
 
 class Bins:
     """Where each feature's values fall among its edges. A feature's first slot is for missing values."""
@@ -98,6 +107,7 @@ class Tree:
 
     def __init__(self, settings: Growth, bins: Bins, sums: np.ndarray):
         self.settings, self.bins = settings, bins
+        self.directions = {f % len(bins.edges): d for f, d in settings.directions.items()}
         end = bins.first[1]  # every row has a slot of the first feature
         root = Leaf(float(sums[0, :end].sum()), float(sums[1, :end].sum()), 0, sums=sums)
         self.nodes, self.open, self.leaves, self.steps = [root], [], 1, 0
@@ -119,7 +129,7 @@ class Tree:
             before = gain(leaf.gradient, leaf.rows, self._weight(leaf))
             score = gain(g, n, weight) + gain(other_g, other_n, other) - before
         allowed = (n > 0) & (other_n > 0)
-        for feature, direction in self.settings.directions.items():
+        for feature, direction in self.directions.items():
             allowed &= (bins.feature != feature)[:, None] | (direction * (other - weight) >= 0)
         score = np.where(allowed, score, -inf).ravel()
         best = score.max(initial=-inf)
@@ -135,7 +145,7 @@ class Tree:
         _, _, feature, _, g, n, weight, other = leaf.split
         left = Leaf(float(g), float(n), leaf.depth + 1, leaf.low, leaf.high)
         right = Leaf(leaf.gradient - left.gradient, leaf.rows - left.rows, leaf.depth + 1, leaf.low, leaf.high)
-        middle, direction = (weight + other) / 2, self.settings.directions.get(feature, 0)
+        middle, direction = (weight + other) / 2, self.directions.get(feature, 0)
         if direction > 0:
             left.high = right.low = middle
         elif direction < 0:

@@ -5,11 +5,14 @@ from __future__ import annotations
 import importlib
 from collections.abc import Callable
 
+from py4j.protocol import Py4JError
 from pyspark import keyword_only
-from pyspark.ml import Transformer
+from pyspark.errors import PySparkException
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, DoubleType, NumericType, StructField, StructType, TimestampNTZType, TimestampType
 
 
 def import_path(fn: Callable) -> str:
@@ -60,3 +63,25 @@ class FunctionStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.transform(resolve(self.getOrDefault(self.function)))
+
+
+def _general(kind: DataType) -> DataType:
+    """The type that every convertible input type can be turned into."""
+    return DoubleType() if isinstance(kind, NumericType) else TimestampNTZType() if isinstance(kind, TimestampType) else kind
+
+
+def model_inputs(model: PipelineModel, rows: DataFrame) -> StructType:
+    """The columns of ``rows`` that the model reads: those without which its stages cannot be planned.
+
+    Nothing is computed. Stages must build on columns by name, as all stages here do.
+    """
+    model.transform(rows)
+
+    def reads(column: str) -> bool:
+        try:
+            model.transform(rows.drop(column))
+        except (PySparkException, Py4JError, KeyError, ValueError):
+            return True
+        return False
+
+    return StructType([StructField(f.name, _general(f.dataType)) for f in rows.schema.fields if reads(f.name)])

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from farelane.functions.metrics import regression_metric_columns
 from farelane.functions.time import present
-from farelane.operators.fare_model import DEFAULT_TREES
+from farelane.operators.fare_model import DEFAULT_SEED, DEFAULT_TREES
 from farelane.operators.features import with_time_features
+from farelane.operators.rearranging import rearranged
 from farelane.operators.splits import three_way_split
 from farelane.plans.scoring import compare_predictions, score_by_uri, score_rows
 from farelane.plans.training import (
@@ -30,8 +31,8 @@ from farelane.plans.training import (
 )
 from farelane.plans.trip_reports import requests, trips
 from farelane.registry.store import Registry, check_model_name, model_uri
-from farelane.session import scratch_path
-from farelane.sources.tables import LABEL
+from farelane.session import scratch_path, table_path
+from farelane.sources.tables import DISTANCE, LABEL, scan
 
 KEY = list(TRIP_KEY)
 
@@ -135,6 +136,42 @@ def score_ride_requests(spark: SparkSession, base: str, root: str, name: str) ->
     return scored
 
 
+def score_by_saved_signature(
+    spark: SparkSession, base: str, path: str | None = None, fmt: str = "parquet", root: str | None = None, name: str = "prod.ml.fare", trees: int = DEFAULT_TREES
+) -> DataFrame:
+    """Score the requests at ``path`` with two new versions, the second of which does without the trip duration.
+
+    Each version reads the columns of its own signature; a missing one fails before any row is scored.
+    """
+    registry = Registry(spark, root or fresh_root(spark))
+    first = train_and_publish(spark, trips(spark, base), registry, name, trees=trees, regularised=True)
+    train = first.split.where("split = 'train'").drop("split")
+    second = _tracked_run(spark, registry, train, "/fare/training", trees=trees, regularised=True, duration=False)
+    _, version, _ = registry.publish(second.run_id, name)
+    rows = scan(spark, path or table_path(base, "ride_requests"), fmt)
+    scored = [score_by_uri(registry, model_uri(name, version=v), rows, keep=["request_id"])[1].withColumn("version", F.lit(v).cast("long")) for v in (first.version, version)]
+    return scored[0].unionByName(scored[1]).select("request_id", "version", "prediction")
+
+
+IMPORTANCE_INPUTS = ("pickup_hour", "pickup_dow", DISTANCE, "trip_duration")
+
+
+def feature_importance(spark: SparkSession, base: str, root: str, uri: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How much the test error of a version grows when one input's values are rearranged among the trips."""
+    _, model = Registry(spark, root).load(uri)
+    derived, rest = model.stages[0], PipelineModel(model.stages[1:])
+    path = scratch_path(spark, "test-inputs")  # read several times below
+    derived.transform(split_rows(spark, base, "test")).select(*KEY, *IMPORTANCE_INPUTS, LABEL).write.parquet(path)
+    rows = rearranged(spark.read.parquet(path), list(IMPORTANCE_INPUTS), seed)
+    # Every row once as it is, and once for each input with that one taken from another row.
+    variant = F.explode(F.array(*[F.lit(c) for c in ("", *IMPORTANCE_INPUTS)]))
+    inputs = [F.when(F.col("feature") == c, F.col("other")[c]).otherwise(F.col(c)).alias(c) for c in IMPORTANCE_INPUTS]
+    scored = rest.transform(rows.select("*", variant.alias("feature")).select("feature", LABEL, *inputs))
+    errors = {r["feature"]: r for r in scored.groupBy("feature").agg(*regression_metric_columns(LABEL, "prediction")).collect()}
+    out = [(c, r["rows"], errors[""]["rmse"], r["rmse"], r["rmse"] - errors[""]["rmse"]) for c, r in errors.items() if c]
+    return spark.createDataFrame(out, "feature string, rows bigint, rmse double, shuffled_rmse double, increase double")
+
+
 def compare_models(spark: SparkSession, base: str, root: str, refs: list[str]) -> DataFrame:
     """Regression metrics per model reference over the same labeled test rows."""
     return compare_predictions(Registry(spark, root), refs, split_rows(spark, base, "test"))
@@ -169,11 +206,9 @@ def metrics_all_versions(spark: SparkSession, base: str, root: str, name: str) -
 def prediction_diff_between_versions(spark: SparkSession, base: str, root: str, name: str, a: int, b: int) -> DataFrame:
     """Per test trip: predictions of versions ``a`` and ``b`` and their difference, from one scan."""
     registry = Registry(spark, root)
-    _, model_a = registry.load(model_uri(name, version=a))
-    _, model_b = registry.load(model_uri(name, version=b))
-    test = split_rows(spark, base, "test")
-    sa = score_rows(model_a, test).withColumnRenamed("prediction", "prediction_a")
-    both = score_rows(model_b, sa).withColumnRenamed("prediction", "prediction_b")
+    _, first = score_by_uri(registry, model_uri(name, version=a), split_rows(spark, base, "test"))
+    _, both = score_by_uri(registry, model_uri(name, version=b), first.withColumnRenamed("prediction", "prediction_a"))
+    both = both.withColumnRenamed("prediction", "prediction_b")
     return both.select(*KEY, "prediction_a", "prediction_b", (F.col("prediction_b") - F.col("prediction_a")).alias("diff"))
 
 

@@ -24,16 +24,16 @@ def signature_of(resolved: ResolvedModel) -> StructType:
 
 
 def score_rows(model: PipelineModel, df: DataFrame, keep: list[str] | None = None, signature: StructType = TRIP_SIGNATURE) -> DataFrame:
-    """Every input row with its columns unchanged (or only ``keep``), plus ``prediction``.
+    """Every input row with its columns unchanged (or only ``keep``), plus ``prediction``, which replaces an earlier one.
 
     The input row rides through the pipeline as one struct column, so the
     stages see only the signature columns and nothing is shuffled: the plan
     is a scan and projections.
     """
-    cols = keep if keep is not None else df.columns
-    carried = df.withColumn(_ROW, F.struct(*[F.col(c) for c in cols]))
+    cols = [c for c in (keep if keep is not None else df.columns) if c != "prediction"]
+    carried = df.withColumn(_ROW, F.struct(*[F.col(f"`{c}`") for c in cols]))
     model_input = conform(carried, signature, keep=[_ROW])
-    return model.transform(model_input).select(f"{_ROW}.*", F.col("prediction").cast("double").alias("prediction"))
+    return model.transform(model_input).select(*[F.col(f"{_ROW}.`{c}`") for c in cols], F.col("prediction").cast("double").alias("prediction"))
 
 
 def score_by_uri(registry: Registry, uri: str, df: DataFrame, keep: list[str] | None = None) -> tuple[ResolvedModel, DataFrame]:

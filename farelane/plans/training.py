@@ -23,9 +23,10 @@ from farelane.operators.fare_model import (
     regularised_pipeline,
 )
 from farelane.operators.splits import three_way_split
+from farelane.operators.stages import model_inputs
 from farelane.registry.store import Registry, check_model_name
 from farelane.session import checkpoint_dir, join_path, scratch_path
-from farelane.sources.tables import LABEL, TRIP_SIGNATURE, load_trip_table
+from farelane.sources.tables import DROPOFF, LABEL, TRIP_SIGNATURE, load_trip_table
 
 TRIP_KEY = ("trip_id", "ingest_ts")
 
@@ -60,21 +61,30 @@ def fit_model(
     learning_rate: float = DEFAULT_LEARNING_RATE,
     seed: int = DEFAULT_SEED,
     regularised: bool = False,
+    duration: bool = True,
     **settings,
 ) -> PipelineModel:
     """Fit the feature stages and the regressor on training rows only.
 
     ``regularised`` chooses the L2-regularised learner; ``settings`` go to the chosen regressor.
+    Without ``duration``, the model never reads the dropoff.
     """
     pipeline = regularised_pipeline if regularised else fare_pipeline
+    unfitted = pipeline(label, trees=trees, depth=depth, learning_rate=learning_rate, seed=seed, duration=duration, **settings)
     checkpoint_dir(train.sparkSession)
-    cached = spread(train.select(*TRIP_SIGNATURE.fieldNames(), label)).persist()
+    read = [c for c in TRIP_SIGNATURE.fieldNames() if duration or c != DROPOFF]
+    cached = spread(train.select(*read, label)).persist()
     try:
-        return pipeline(label, trees=trees, depth=depth, learning_rate=learning_rate, seed=seed, **settings).fit(cached)
+        return unfitted.fit(cached)
     finally:
         cached.unpersist()
 
 
+def saved_signature(model: PipelineModel, train: DataFrame) -> str:
+    """The columns that the model reads, with their types, as JSON."""
+    return json.dumps({"inputs": [{"name": f.name, "type": f.dataType.simpleString()} for f in model_inputs(model, train).fields]})
+
+
 def training_metrics(model: PipelineModel, train: DataFrame, label: str = LABEL) -> dict[str, float]:
     row = model.transform(train).agg(*regression_metric_columns(label, "prediction")).first()
     return {
@@ -116,8 +126,8 @@ def tracked_training_run(
     metrics = training_metrics(model, train, label)
     relative = f"models/{run_id}"
     model.write().save(registry.model_location(relative))
-    params = run_params(trees, depth, learning_rate, seed, **settings)
-    signature = json.dumps({"inputs": [{"name": f.name, "type": f.dataType.simpleString()} for f in TRIP_SIGNATURE.fields]})
+    params = run_params(trees, depth, learning_rate, seed, regularised, **settings)
+    signature = saved_signature(model, train)
     registry.record_run(run_id, experiment, started, params, metrics, signature, relative)
     return TrainedRun(run_id, experiment, model, relative, params, metrics, signature)
 

@@ -96,14 +96,18 @@ def check_training_input(spark: SparkSession, base: str) -> DataFrame:
     return training_input_checks(trips(spark, base))
 
 
-def dedupe_trip_deliveries(spark: SparkSession, base: str) -> DataFrame:
+def latest_deliveries(df: DataFrame) -> DataFrame:
     """One row per trip_id: its latest delivery. ``max_by`` combines map-side, so hot keys stay cheap."""
-    df = trips(spark, base)
     cols = df.columns
     latest = F.max_by(F.struct(*cols), "ingest_ts")
     return df.groupBy("trip_id").agg(latest.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in cols])
 
 
+def dedupe_trip_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """The trips table with one row per trip_id, its latest delivery."""
+    return latest_deliveries(trips(spark, base))
+
+
 def late_arrival_report(spark: SparkSession, base: str, threshold_hours: float = 1.0) -> DataFrame:
     """Per pickup date: rows, rows that arrived more than the threshold after the trip ended, worst delay."""
     df = trips(spark, base)

@@ -210,7 +210,7 @@ class Registry:
         params: dict[str, str],
         metrics: dict[str, float],
         signature: str,
-        model_path: str,
+        model_path: str | None,
         status: str = "FINISHED",
     ) -> None:
         row = (run_id, experiment, started_at, _now(), status, params, metrics, signature, model_path)
