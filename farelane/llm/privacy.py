@@ -189,7 +189,8 @@ def personal_data(docs: DataFrame, text: str = "text", drop_text: bool = False,
     found = stored(found, "personal-data")
     held = found.select("__row", F.explode("__found.held").alias("value"))
     telling = held.join(revealing(found, docs.select(text), disclosure, doubt), "value")
-    telling = telling.groupBy("__row").agg(F.collect_set("word").alias("__telling"))
+    # Stored, they have a known size: Spark sends them to the texts while they are few, and the texts stay where they are.
+    telling = stored(telling.groupBy("__row").agg(F.collect_set("word").alias("__telling")), "telling-words")
     words = F.filter("__found.words", lambda w: F.array_contains("__telling", w["word"]))
     added = F.array_join(F.transform(words, lambda w: F.concat_ws(":", F.lit("word"), w["from"], w["upto"])), ",")
     base = F.col("__found.spans")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ SPACES = " \t\n\x0b\f\r"
 SPACE_CLASS = r"[\x20\x09-\x0D]"
 WORD_CLASS = r"[^\x20\x09-\x0D]"
 
-__all__ = ["SPACES", "SPACE_CLASS", "WORD_CLASS", "read_table", "stored", "word_count", "row_hash", "held_out"]
+__all__ = ["SPACES", "SPACE_CLASS", "WORD_CLASS", "read_table", "stored", "step", "word_count", "row_hash", "held_out"]
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -24,14 +26,34 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.parquet(path)
-    _delete_at_exit(spark, path)
+    system, target = _located(spark, path)
+    system.deleteOnExit(target)
+    for made in _MADE:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _delete_at_exit(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
+_MADE: list[list[str]] = []
+"""Folders written by ``stored`` within each open :func:`step`."""
+
+
+def _located(spark: SparkSession, path: str) -> tuple:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def step(spark: SparkSession, label: str, run: Callable[[], DataFrame]) -> DataFrame:
+    """The stored result of ``run``; the tables that it stored on the way are deleted."""
+    made: list[str] = []
+    _MADE.append(made)
+    try:
+        result = stored(run(), label)
+    finally:
+        _MADE.remove(made)
+    for path in made[:-1]:
+        system, target = _located(spark, path)
+        system.delete(target, True)
+    return result
 
 
 def word_count(text: str | Column) -> Column:
