@@ -148,8 +148,9 @@ def _originals(holders: DataFrame) -> DataFrame:
 def revealing(found: DataFrame, texts: DataFrame, disclosure: float, doubt: float) -> DataFrame:
     """Pairs of ``value`` and ``word`` where the word gives the value away. ``texts`` has one column."""
     words = F.transform(F.split(texts[0], f"{SPACE_CLASS}+"), lambda w: F.xxhash64(F.btrim(w, F.lit(MARKS))))
-    words = texts.select(F.explode(F.array_distinct(words)).alias("word"))
-    different = max(words.agg(F.approx_count_distinct("word")).first()[0], 1)
+    # Counted once, before the shuffle as far as possible, so frequent words stay single rows.
+    counts = stored(texts.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_word")), "word-counts")
+    different = max(counts.count(), 1)
     n_texts = float(max(found.count(), 1))
 
     holders = found.where(F.size("__found.held") > 0)
@@ -166,8 +167,6 @@ def revealing(found: DataFrame, texts: DataFrame, disclosure: float, doubt: floa
     pairs = pairs.groupBy("value", "word", "original").agg(F.count(F.lit(1)).alias("n"))
     pairs = pairs.groupBy("value", "word").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("places"))
     likely = stored(pairs.join(values, "value").where(possible("places")), "likely-pairs")
-    # Few words are likely: Spark sends them to the texts while they are small, and joins by word beyond that.
-    counts = words.join(likely.select("word").distinct(), "word").groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
 
     share = F.col("together") / F.greatest("n_word", "together")
     content = -F.log2(F.col("n_value") / n_texts)
