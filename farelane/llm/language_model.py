@@ -5,7 +5,7 @@
    from, to the shards of the model, which are dealt by context. Words after very
    frequent words are dealt by word as well, so no shard gets a whole hot context.
 3. A shard adds up the counts, builds a level of the trie (Elias-Fano contexts,
-   pointers and words, and one byte of quantised log-probability for each n-gram)
+   pointers and words, and one byte of quantised count for each n-gram)
    and answers every block n-gram by n-gram.
 4. Each block scores its texts with the answers.
 
@@ -35,12 +35,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from farelane.llm.succinct import Level
+from farelane.llm.succinct import Level, packed, unpacked
 from farelane.llm.tables import held_out, read_table, stored
 
 U = np.uint64
 BLOCK_TOKENS, SHARD_TOKENS = 1 << 20, 1 << 21
 FREQUENT, SLICES = 0.001, 64
+BITS = 28
 STEPS = 8
 """Steps of the quantised counts per doubling."""
 
@@ -67,7 +68,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "ids": pa.array([ids], pa.list_(kind)),
             "learn": pa.array([np.array(learn, bool).tobytes()], pa.binary()),
             "lengths": pa.array([lengths.tobytes()], pa.binary()),
-            "tokens": pa.array([tokens.view(np.uint8).reshape(-1, 4).T.tobytes()], pa.binary()),  # bytes of one rank together compress well
+            "tokens": pa.array([packed(tokens)], pa.binary()),
             "words": pa.array([hashes.tobytes()], pa.binary()),
             "n_tokens": pa.array([len(tokens)], pa.int64()),
             "n_learn": pa.array([int(lengths[np.array(learn, bool)].sum())], pa.int64()),
@@ -99,8 +100,7 @@ class Block:
         self.often = np.isin(self.hashes, often)
         self.learn = np.frombuffer(row["learn"], bool)
         self.lengths = np.frombuffer(row["lengths"], np.int32)
-        tokens = np.frombuffer(row["tokens"], np.uint8).reshape(4, -1).T
-        tokens = np.ascontiguousarray(tokens).view(np.int32).ravel().astype(np.int64)
+        tokens = unpacked(row["tokens"]).astype(np.int64)
         # Each text follows order - 1 end tokens, which are context only.
         text = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.scored = np.arange(len(tokens)) + (text + 1) * (order - 1)
@@ -129,8 +129,12 @@ class Block:
             hashes = (context * U(0x9E3779B97F4A7C15) ^ word) * U(0xD6E8FEB86659FD93)
 
 
-def _dealt(context: np.ndarray, word: np.ndarray, hot: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shard of each n-gram, and the order by shard and context. N-grams of one context come in one run."""
+def _dealt(level: int, context: np.ndarray, word: np.ndarray, hot: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shard of each n-gram, what names it there, and the order by both.
+
+    A name is made of hash bits of the context and of the word. A shard holds few enough
+    contexts for ``BITS`` of each; words on their own keep all 64.
+    """
     shard = np.where(hot, word % U(SLICES) + U(1), U(0))  # changed in place from here, as blocks are large
     shard += context
     shard *= U(0x9E3779B97F4A7C15)
@@ -138,50 +142,51 @@ def _dealt(context: np.ndarray, word: np.ndarray, hot: np.ndarray, shards: int)
     shard *= U(0xD6E8FEB86659FD93)
     shard >>= U(33)
     shard %= U(shards)
-    runs = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (shard[1:] != shard[:-1])))
-    sizes = np.diff(np.append(runs, len(context)))
-    by = np.lexsort((context[runs], shard[runs]))  # far fewer than the n-grams
-    sizes = sizes[by]
-    return shard, np.repeat(runs[by] - (np.cumsum(sizes) - sizes), sizes) + np.arange(len(context))
+    bits = BITS if level else 32
+    name = (context & U((1 << bits) - 1)) << U(bits) | word & U((1 << bits) - 1)
+    by = np.argsort(name)
+    return shard, name, by[np.argsort(shard[by].astype(np.uint16 if shards < 1 << 16 else np.int64), kind="stable")]
 
 
 def _ask(order: int, shards: int, often: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
             for level, (context, word, hot, n, _) in enumerate(Block(row, order, often).levels()):
-                shard, by = _dealt(context, word, hot, shards)
-                shard, context, word, n = shard[by], context[by], word[by].astype(np.uint32), n[by].astype(np.uint32)
-                new = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (shard[1:] != shard[:-1])))
-                sizes = np.diff(np.append(new, len(context))).astype(np.uint32)
+                shard, name, by = _dealt(level, context, word, hot, shards)
+                shard, name, n = shard[by], name[by], n[by]
                 cuts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
                 ends = np.append(cuts[1:], len(shard))
-                heads = np.searchsorted(new, np.append(cuts, len(shard)))
                 parts = {"shard": shard[cuts].astype(np.int32), "level": np.full(len(cuts), level, np.int32), "block": np.full(len(cuts), row["block"])}
                 columns = [pa.array(c) for c in parts.values()]
-                columns += [pa.array([c[a:b].tobytes() for a, b in zip(heads, heads[1:])], pa.binary()) for c in (context[new], sizes)]
-                columns += [pa.array([c[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()) for c in (word, n)]
-                yield pa.RecordBatch.from_arrays(columns, names=[*parts, "contexts", "sizes", "words", "counts"])
+                steps = [packed(np.diff(name[a:b], prepend=U(0))) for a, b in zip(cuts, ends)]  # names ascend
+                columns += [pa.array(steps, pa.binary()), pa.array([packed(n[a:b]) for a, b in zip(cuts, ends)], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=[*parts, "names", "counts"])
 
     return run
 
 
 def _answer(asked: pa.Table) -> pa.Table:
     """Build one shard of one level from all blocks' counts, then look up each block's n-grams."""
-    kinds = {"contexts": U, "sizes": np.uint32, "words": np.uint32, "counts": np.uint32}
     level, blocks = asked["level"][0].as_py(), asked["block"]
-    parts = [[np.frombuffer(x.as_py(), kind) for x in asked[name]] for name, kind in kinds.items()]
-    contexts, rank = np.unique(np.concatenate(parts[0]), return_inverse=True)
-    n = np.concatenate(parts[3])
-    key = (np.repeat(rank, np.concatenate(parts[1])).astype(U) << U(32) | np.concatenate(parts[2]))[n > 0]
+    bits = U(BITS if level else 32)
+    names = [np.cumsum(unpacked(x.as_py()), dtype=U) for x in asked["names"]]
+    n = np.concatenate([unpacked(x.as_py()) for x in asked["counts"]]).astype(np.int64)
+    key = np.concatenate(names)[n > 0]
     by = np.argsort(key)
-    key, n = key[by], n[n > 0][by].astype(np.int64)
+    key, n = key[by], n[n > 0][by]
     new = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
     key, n = key[new], np.add.reduceat(n, new) if len(new) else n
+    contexts, rank = np.unique(key >> bits, return_inverse=True)
     values = (1 + np.floor(STEPS * np.log2(n) + 1e-9)).astype(np.uint8) if level else n
     with tempfile.TemporaryDirectory() as folder:
-        Level.save(folder, contexts, (key >> U(32)).astype(np.int64), key & U(0xFFFFFFFF), values)
+        Level.save(folder, contexts, rank, key & ((U(1) << bits) - U(1)), values)
         trie = Level.open(folder)
-        found = [trie.find(*row).tobytes() for row in zip(*parts[:3])]
+        found = []
+        for name in names:
+            context = name >> bits
+            runs = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
+            sizes = np.diff(np.append(runs, len(context)))
+            found.append(packed(trie.find(context[runs], sizes, name & ((U(1) << bits) - U(1)))))
         del trie
     different = [len(n)] + [0] * (len(found) - 1)
     columns = [blocks, asked["level"], asked["shard"], pa.array(found, pa.binary()), pa.array(different, pa.int64())]
@@ -197,9 +202,9 @@ def _score(order: int, shards: int, often: np.ndarray, total: int, different: in
         texts = len(block.lengths)
         starts = np.cumsum(block.lengths) - block.lengths
         for level, (context, word, hot, _, gram) in enumerate(block.levels()):
-            values = np.frombuffer(b"".join(v for _, v in sorted(got[level])), np.uint8 if level else np.int64)
+            values = np.concatenate([unpacked(v) for _, v in sorted(got[level])]).astype(np.int64)
             n = np.zeros(len(word))
-            n[_dealt(context, word, hot, shards)[1]] = np.where(values > 0, 2 ** ((values - 1.0) / STEPS), 0) if level else values
+            n[_dealt(level, context, word, hot, shards)[2]] = np.where(values > 0, 2 ** ((values - 1.0) / STEPS), 0) if level else values
             if level:
                 # A context's count is that of the shorter n-gram it is; a text's first contexts are its start.
                 before = np.concatenate([[0.0], seen[:-1]])
@@ -243,7 +248,7 @@ def log_probabilities(docs: DataFrame, learn: Column, id: str = "doc_id", text:
     often = np.array([r["often"] for r in hot.where(F.col("n") >= FREQUENT * tokens).collect()], np.int64).view(U)
 
     asked = blocks.select("block", "ids", "learn", "lengths", "tokens", "words").mapInArrow(
-        _ask(order, shards, often), "shard int, level int, block long, contexts binary, sizes binary, words binary, counts binary"
+        _ask(order, shards, often), "shard int, level int, block long, names binary, counts binary"
     )
     answers = asked.groupBy("shard", "level").applyInArrow(_answer, "block long, level int, shard int, values binary, different long")
     answers = stored(answers, "answers")

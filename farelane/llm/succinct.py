@@ -5,8 +5,26 @@ from __future__ import annotations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 
 U = np.uint64
+_CODEC = pa.Codec("zstd", compression_level=1)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes. Bytes of one rank lie together, and leading ones that are all 0 are left out."""
+    values = np.ascontiguousarray(values, U)
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    planes = values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return bytes([width]) + len(values).to_bytes(8, "little") + _CODEC.compress(planes, asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    width, n = data[0], int.from_bytes(data[1:9], "little")
+    out = np.zeros((n, 8), np.uint8)
+    if n:
+        out[:, :width] = np.frombuffer(_CODEC.decompress(data[9:], width * n), np.uint8).reshape(width, n).T
+    return out.view(U).ravel()
 
 
 def _select(words: np.ndarray, before: np.ndarray, k: np.ndarray, flip: bool) -> np.ndarray:

@@ -12,7 +12,7 @@ import pytest
 from texts import odd_texts, prose
 
 from farelane.llm.language_model import document_probabilities, log_probabilities
-from farelane.llm.succinct import Ascending
+from farelane.llm.succinct import Ascending, packed, unpacked
 from farelane.llm.tables import held_out
 
 
@@ -87,3 +87,10 @@ def test_ascending_numbers(top):
         place, found = coded.successor(asked, 0, n)
         assert (place == np.searchsorted(values, asked)).all()
         assert (found == np.isin(asked, values)).all()
+
+
+@pytest.mark.parametrize("top", [1, 255, 1 << 16, 1 << 63])
+def test_packed_numbers(top):
+    for n in (0, 1, 500):
+        values = np.random.default_rng(n).integers(0, top, n, dtype=np.uint64)
+        assert (unpacked(packed(values)) == values).all()
