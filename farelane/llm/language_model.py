@@ -170,23 +170,23 @@ def _answer(asked: pa.Table) -> pa.Table:
     level, blocks = asked["level"][0].as_py(), asked["block"]
     bits = U(BITS if level else 32)
     names = [np.cumsum(unpacked(x.as_py()), dtype=U) for x in asked["names"]]
-    n = np.concatenate([unpacked(x.as_py()) for x in asked["counts"]]).astype(np.int64)
-    key = np.concatenate(names)[n > 0]
-    by = np.argsort(key)
-    key, n = key[by], n[n > 0][by]
-    new = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
-    key, n = key[new], np.add.reduceat(n, new) if len(new) else n
-    contexts, rank = np.unique(key >> bits, return_inverse=True)
+    ends = np.cumsum([len(name) for name in names])
+    # Blocks share many n-grams: each is looked up once for all of them.
+    asked_for, back = np.unique(np.concatenate(names), return_inverse=True)
+    n = np.bincount(back, np.concatenate([unpacked(x.as_py()) for x in asked["counts"]]), len(asked_for)).astype(np.int64)
+    key, n = asked_for[n > 0], n[n > 0]
+    context = key >> bits
+    new = np.append(True, context[1:] != context[:-1])[: len(key)]
+    contexts, rank = context[new], np.cumsum(new) - 1
     values = (1 + np.floor(STEPS * np.log2(n) + 1e-9)).astype(np.uint8) if level else n
     with tempfile.TemporaryDirectory() as folder:
         Level.save(folder, contexts, rank, key & ((U(1) << bits) - U(1)), values)
         trie = Level.open(folder)
-        found = []
-        for name in names:
-            context = name >> bits
-            runs = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
-            sizes = np.diff(np.append(runs, len(context)))
-            found.append(packed(trie.find(context[runs], sizes, name & ((U(1) << bits) - U(1)))))
+        context = asked_for >> bits
+        runs = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
+        sizes = np.diff(np.append(runs, len(context)))
+        found = trie.find(context[runs], sizes, asked_for & ((U(1) << bits) - U(1)))[back]
+        found = [packed(part) for part in np.split(found, ends[:-1])]
         del trie
     different = [len(n)] + [0] * (len(found) - 1)
     columns = [blocks, asked["level"], asked["shard"], pa.array(found, pa.binary()), pa.array(different, pa.int64())]
