@@ -120,22 +120,19 @@ def model_lineage(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def default_uris(spark: SparkSession, base: str) -> list[str]:
+def default_uris(spark: SparkSession, base: str) -> DataFrame:
     """A URI per version and per alias in the records, plus malformed and unknown ones."""
     v = versions(spark, base).select(F.concat(F.lit("models:/"), "name", F.lit("/"), F.col("version").cast("string")).alias("uri"))
     a = aliases(spark, base).select(F.concat(F.lit("models:/"), "name", F.lit("@"), "alias").alias("uri"))
-    found = [r[0] for r in v.unionByName(a).distinct().collect()]
-    names = sorted({u.split("/")[1].split("@")[0] for u in found})
-    extra = ["not-a-uri", "models:/two.parts@Champion", "models:/no.such.model/1"]
-    if names:
-        extra += [f"models:/{names[0]}/999999", f"models:/{names[0]}@NoSuchAlias"]
-    return sorted(set(found + extra))
+    first = versions(spark, base).agg(F.min("name").alias("name")).where("name is not null")
+    unknown = first.select(F.explode(F.array(F.concat(F.lit("models:/"), "name", F.lit("/999999")), F.concat(F.lit("models:/"), "name", F.lit("@NoSuchAlias")))).alias("uri"))
+    malformed = spark.createDataFrame([("not-a-uri",), ("models:/two.parts@Champion",), ("models:/no.such.model/1",)], "uri string")
+    return v.unionByName(a).unionByName(unknown).unionByName(malformed).distinct()
 
 
 def resolve_model_uri(spark: SparkSession, base: str, uris: list[str] | None = None) -> DataFrame:
     """Each URI resolved to a version, or the first reason it cannot be."""
-    uris = uris if uris is not None else default_uris(spark, base)
-    frame = spark.createDataFrame([(u,) for u in uris], "uri string")
+    frame = default_uris(spark, base) if uris is None else spark.createDataFrame([(u,) for u in uris], "uri string")
     return resolve_uri_frame(frame, versions(spark, base), aliases(spark, base))
 
 

@@ -145,3 +145,27 @@ def test_changed_hours_are_found(spark, tmp_path):
     found = training_data_changes(spark, str(tmp_path), at=t(12), root=str(tmp_path / "root")).collect()
     got = {r["pickup_hour_start"]: (r["rows_then"], r["rows_now"], r["changed"]) for r in found}
     assert got == {t(1): (2, 2, True), t(3): (1, 2, True), t(5): (1, 1, False), None: (1, 1, False), t(9): (0, 1, True)}
+
+
+def test_later_arrivals_never_reach_a_months_model(spark, tmp_path):
+    """Trips of three months; those that arrived late get another fare in the second table."""
+    from farelane.plans.backtest import backtest_by_month
+
+    day = F.expr("TIMESTAMP_NTZ'2025-01-01' + make_dt_interval(CAST(id % 90 AS INT), CAST(id % 24 AS INT), 0, 0)")
+    late = F.col("id") % 20 == 0
+    trips = spark.range(3600).select(
+        F.col("id").alias("trip_id"),
+        day.alias("tpep_pickup_datetime"),
+        (day + F.expr("make_dt_interval(0, 0, 20, 0)")).alias("tpep_dropoff_datetime"),
+        (F.col("id") % 37 / 4).alias("trip_distance"),
+        (3 + F.col("id") % 37 * 0.7).cast("double").alias("fare_amount"),
+        (F.when(late, F.expr("TIMESTAMP_NTZ'2025-04-01'")).otherwise(day + F.expr("make_dt_interval(0, 0, 21, 0)"))).alias("ingest_ts"),
+    )
+    changed = trips.withColumn("fare_amount", F.when(F.col("ingest_ts") >= "2025-04-01", 500.0).otherwise(F.col("fare_amount")))
+    march = []
+    for name, rows in (("plain", trips), ("changed", changed)):
+        rows.write.parquet(f"{tmp_path}/{name}/taxi_trips.parquet")
+        march.append([tuple(r) for r in backtest_by_month(spark, f"{tmp_path}/{name}", trees=5, depth=3).collect()])
+    assert [str(r[0]) for r in march[0]] == ["2025-02-01", "2025-03-01"]
+    assert march[0][1] == march[1][1] and march[0][0][:2] == march[1][0][:2]
+    assert all(r[3] < r[6] for r in march[0])

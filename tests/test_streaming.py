@@ -92,3 +92,45 @@ def test_a_moved_alias_does_not_change_the_pinned_model(spark, tmp_path):
         part.write_bytes(b"")  # made unreadable for the test
     with pytest.raises(Exception):
         pin()
+
+
+def test_a_restarted_stream_keeps_its_model_and_scores_each_trip_once(spark, tmp_path):
+    from farelane.plans.training import tracked_training_run
+    from farelane.registry.store import Registry
+    from farelane.streaming.jobs import start_scoring_stream
+
+    first, second = batches()
+    registry, name = Registry(spark, str(tmp_path / "registry")), "prod.ml.fare"
+    train = spark.createDataFrame(first + second, SCHEMA).where("fare_amount is not null")
+    for trees in (1, 3):
+        run = tracked_training_run(spark, registry, train, "/exp", trees=trees, depth=1, regularised=True)
+        registry.publish(run.run_id, name)
+    registry.set_alias(name, "Champion", 1)
+    landing = str(tmp_path / "in")
+
+    def score(stream: str) -> None:
+        folders = [str(tmp_path / f"{stream}-{part}") for part in ("out", "checkpoint")]
+        start_scoring_stream(spark, landing, registry, f"models:/{name}@Champion", *folders, with_version=True).awaitTermination()
+
+    spark.createDataFrame(first, SCHEMA).coalesce(1).write.parquet(landing)
+    score("running")
+    registry.set_alias(name, "Champion", 2)
+    spark.createDataFrame(second, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    score("running")
+    score("started-later")
+    for stream, version in (("running", 1), ("started-later", 2)):
+        rows = spark.read.parquet(str(tmp_path / f"{stream}-out")).collect()
+        assert sorted((r["trip_id"], r["ingest_ts"]) for r in rows) == sorted((r[0], r[-1]) for r in first + second)
+        assert {r["version"] for r in rows} == {version} and all(r["prediction"] is not None for r in rows)
+
+
+def test_rows_behind_the_watermark_are_dropped(spark, tmp_path):
+    from farelane.streaming.jobs import start_hourly_counts_watermarked
+
+    landing, sink, checkpoint = (str(tmp_path / part) for part in ("in", "out", "checkpoint"))
+    for pickup in (T(2025, 1, 1, 8), T(2025, 1, 1, 14), T(2025, 1, 1, 8, 30), T(2025, 1, 1, 13, 30), T(2025, 1, 1, 23)):
+        row = (1, pickup, pickup, 1.0, 10.0, 10001, 10002, pickup)
+        spark.createDataFrame([row], SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        start_hourly_counts_watermarked(spark, landing, sink, checkpoint).awaitTermination()
+    got = {r["window_start"].hour: r["trips"] for r in spark.read.parquet(sink).collect()}
+    assert got == {8: 1, 13: 1, 14: 1}  # 8:30 came after its hour was final, 13:30 in time; 23:00 is still open
