@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import logging
 from collections.abc import Callable
 
 from py4j.protocol import Py4JError
@@ -84,4 +85,9 @@ def model_inputs(model: PipelineModel, rows: DataFrame) -> StructType:
             return True
         return False
 
-    return StructType([StructField(f.name, _general(f.dataType)) for f in rows.schema.fields if reads(f.name)])
+    log = logging.getLogger("DataFrameQueryContextLogger")
+    log.disabled, before = True, log.disabled  # plans that fail are expected here
+    try:
+        return StructType([StructField(f.name, _general(f.dataType)) for f in rows.schema.fields if reads(f.name)])
+    finally:
+        log.disabled = before

@@ -148,7 +148,7 @@ def test_changed_hours_are_found(spark, tmp_path):
 
 
 def test_later_arrivals_never_reach_a_months_model(spark, tmp_path):
-    """Trips of three months; those that arrived late get another fare in the second table."""
+    """Trips of three months; those of January that arrived in April get another fare in the second table."""
     from farelane.plans.backtest import backtest_by_month
 
     day = F.expr("TIMESTAMP_NTZ'2025-01-01' + make_dt_interval(CAST(id % 90 AS INT), CAST(id % 24 AS INT), 0, 0)")
@@ -161,11 +161,11 @@ def test_later_arrivals_never_reach_a_months_model(spark, tmp_path):
         (3 + F.col("id") % 37 * 0.7).cast("double").alias("fare_amount"),
         (F.when(late, F.expr("TIMESTAMP_NTZ'2025-04-01'")).otherwise(day + F.expr("make_dt_interval(0, 0, 21, 0)"))).alias("ingest_ts"),
     )
-    changed = trips.withColumn("fare_amount", F.when(F.col("ingest_ts") >= "2025-04-01", 500.0).otherwise(F.col("fare_amount")))
-    march = []
+    changed = trips.withColumn("fare_amount", F.when(F.expr("ingest_ts >= '2025-04-01' AND tpep_pickup_datetime < '2025-02-01'"), 500.0).otherwise(F.col("fare_amount")))
+    errors = []
     for name, rows in (("plain", trips), ("changed", changed)):
         rows.write.parquet(f"{tmp_path}/{name}/taxi_trips.parquet")
-        march.append([tuple(r) for r in backtest_by_month(spark, f"{tmp_path}/{name}", trees=5, depth=3).collect()])
-    assert [str(r[0]) for r in march[0]] == ["2025-02-01", "2025-03-01"]
-    assert march[0][1] == march[1][1] and march[0][0][:2] == march[1][0][:2]
-    assert all(r[3] < r[6] for r in march[0])
+        errors.append([tuple(r) for r in backtest_by_month(spark, f"{tmp_path}/{name}", trees=5, depth=3).collect()])
+    assert [str(r[0]) for r in errors[0]] == ["2025-02-01", "2025-03-01"]
+    assert errors[0] == errors[1] and changed.where("fare_amount = 500").count() > 0
+    assert all(r[3] < r[6] for r in errors[0])
