@@ -42,9 +42,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def scratch_name(label: str) -> str:
+    """A folder name that no other run uses."""
+    return f"{label}-{uuid.uuid4().hex}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the shared checkpoint folder."""
-    return join_path(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex}")
+    return join_path(checkpoint_dir(spark), scratch_name(label))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

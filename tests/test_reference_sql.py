@@ -12,6 +12,7 @@ import duckdb
 import pytest
 
 from farelane.plans import registry_reports as RR
+from farelane.plans import route_history as RH
 from farelane.plans import trip_reports as TR
 
 from compare import assert_same_rows
@@ -28,6 +29,7 @@ CASES = [
     ("check_training_input", TR.check_training_input, TR.CHECK_TRAINING_INPUT_SQL, ["rule"]),
     ("scaler_statistics", TR.scaler_statistics, TR.SCALER_STATISTICS_SQL, ["column"]),
     ("category_vocabulary", TR.category_vocabulary, TR.CATEGORY_VOCABULARY_SQL, ["feature", "slot"]),
+    ("route_history_features", RH.route_history_features, RH.ROUTE_HISTORY_FEATURES_SQL, ["trip_id", "ingest_ts"]),
     ("resolve_alias", RR.resolve_alias, RR.RESOLVE_ALIAS_SQL, ["name", "alias"]),
     ("alias_history", RR.alias_history, RR.ALIAS_HISTORY_SQL, ["seq"]),
     ("latest_version_per_model", RR.latest_version_per_model, RR.LATEST_VERSION_PER_MODEL_SQL, ["name"]),
