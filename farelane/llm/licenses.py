@@ -9,8 +9,10 @@ quoted or slightly edited notices are found as well.
 The words that tell licenses apart (versions, NonCommercial, Lesser and the like)
 must all match, and none may stand in the text alone. Every place is reported
 once, with the notice that explains most of its words; one with a version goes first.
+Notices too short to lack a word must stand in the text without a gap.
 
-Case and punctuation don't count. Null and empty texts hold no notice.
+Case and punctuation don't count. Null and empty texts hold no notice. Texts are read
+whole, however long, and repeated rows are each reported. Empty tables give no rows.
 """
 
 from __future__ import annotations
@@ -53,7 +55,7 @@ def _gnu() -> Iterator[tuple[str, str]]:
             yield full, f"under the terms of the {title} as published by the Free Software Foundation; either version {v} of the License, or (at your option) any later version"
             yield full, f"under the terms of the {title} as published by the Free Software Foundation; version {v} of the License"
             yield full, f"under the terms of the {title} version {v} as published by the Free Software Foundation"
-            for form in (f"{title} version {v}", f"{title} v{v}", f"{title} {v}", f"version {v} of the {title}", f"under the {name} version {v}", f"under the {name} v{v}", f"under the {name}v{v}", f"under {full}"):
+            for form in (f"{title} version {v}", f"{title} v{v}", f"{title} {v}", f"version {v} of the {title}", f"under the {name} version {v}", f"under the {name} v{v}", f"under the {name}v{v}", f"under {full}", f"{name}v{v}", full):
                 yield full, form
 
 
@@ -78,6 +80,7 @@ WORDINGS = [
     ("Apache-2.0", "under the Apache License 2.0"),
     ("Apache-2.0", "under the Apache 2.0 License"),
     ("Apache-1.1", "Apache Software License Version 1.1"),
+    ("MIT", "MIT License"),
     ("MIT", "under the MIT License"),
     ("MIT", "under the terms of the MIT License"),
     ("ISC", "under the ISC License"),
@@ -90,6 +93,10 @@ WORDINGS = [
     ("BSD", "under the BSD License"),
     ("BSD-2-Clause", "BSD 2-Clause License"),
     ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSD-2-Clause", "BSD-2-Clause"),
+    ("BSD-3-Clause", "BSD-3-Clause"),
+    ("MIT OR Apache-2.0", "MIT OR Apache-2.0"),
+    ("Apache-2.0 OR MIT", "Apache-2.0 OR MIT"),
     ("MPL-1.1", "Mozilla Public License Version 1.1"),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("MPL-2.0", "under the Mozilla Public License 2.0"),
@@ -108,6 +115,13 @@ WORDINGS = [
         "for any damages arising from the use of this software",
     ),
 ]
+#: Identifiers that carry no version; other names without one stand for several licenses.
+UNVERSIONED = ("MIT", "ISC", "Zlib", "Unlicense")
+WORDINGS += [
+    (name, f"SPDX-License-Identifier: {name}")
+    for name in sorted({name for name, _ in [*NOTICES.items(), *WORDINGS]})
+    if name in UNVERSIONED or any(map(str.isdigit, name))
+]
 WORD = re.compile(r"[^\W_]+")
 VERSION = re.compile(r"(?:[al]?gpl)?v?[0-9]")
 VARIANTS = frozenset("nc sa nd noncommercial commercial sharealike alike noderivatives noderivs derivatives lesser library affero".split())
@@ -204,6 +218,8 @@ class Scanner:
         if any(i not in ours and (w in VARIANTS or w in NAMES or VERSION.fullmatch(w)) for i, w in enumerate(notice)):
             return None
         first, last = pairs[0][1], pairs[-1][1]
+        if (1 - self.coverage) * len(notice) < 1 and last - first >= len(notice):
+            return None
         if any(j not in theirs and (near[j] in VARIANTS or self.versioned[k] and VERSION.fullmatch(near[j])) for j in range(first, last + 1)):
             return None
         return len(pairs), begin + first, begin + last, k

@@ -57,11 +57,20 @@ def test_a_few_changed_words_do_not_hide_a_long_notice(spark):
         ("Licensed under CC BY-SA 3.0", "CC-BY-SA-3.0"),
         ("Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "CC-BY-NC-4.0"),
         ("GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007", "AGPL-3.0"),
+        ("// SPDX-License-Identifier: MIT", "MIT"),
+        ("# SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+        ("SPDX-License-Identifier: CC-BY-NC-4.0", "CC-BY-NC-4.0"),
+        ("SPDX-License-Identifier: Apache-2.0 OR MIT", "Apache-2.0 OR MIT"),
+        ("The MIT License (MIT)", "MIT"),
+        ("GPLv3", "GPL-3.0"),
+        ("BSD-3-Clause", "BSD-3-Clause"),
+        ("Apache License, Version 2.0 or MIT license", "Apache-2.0, MIT"),
+        ("we met under the MIT bridge, license in hand", ""),
     ],
 )
 def test_versions_and_variants_are_told_apart(text, license):
     found = list(Scanner([*NOTICES.items(), *WORDINGS], 0.85).scan(f"{prose(1, 30)} {text}. {prose(2, 30)}"))
-    assert [row[0] for row in found] == [license]
+    assert ", ".join(row[0] for row in found) == license
 
 
 def test_every_wording_is_found_under_its_name():
