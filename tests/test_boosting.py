@@ -100,6 +100,19 @@ def test_trees_do_not_depend_on_partitions_or_company(spark, monkeypatch):
     assert len(together[0].roots) == 2
 
 
+def test_one_hot_slots_share_a_column(spark):
+    X, y = data(9, 200)
+    kind = np.arange(len(y)) % 5
+    X = np.hstack([X, kind[:, None] == np.arange(5), -1.0 * (kind[:, None] == np.arange(2))])
+    y = y + 2 * kind + 4 * (kind == 1)
+    (trees,) = fit_ensembles(arrays(spark, X, y), "features", "label", [Growth(rounds=5, depth=3)])
+    np.testing.assert_allclose(trees.predict(X), brute_force(X, y, 5, 3, 0.3, 1.0), rtol=1e-9, atol=1e-9)
+    bins = histogram_trees.Bins([sorted(set(x[~np.isnan(x)])) for x in X.T])
+    blocks = spark.sparkContext.parallelize([{"slots": bins.slots_of(x).tobytes()} for x in (X[:90], X[90:])], 2)
+    columns = histogram_trees.find_columns(blocks, bins)
+    assert [3, 4, 5, 6, 7] in columns.members and sum(map(len, columns.members)) == 10
+
+
 def test_flat_trees_score_like_expressions(spark):
     X, y = data(6, 300)
     rows = arrays(spark, X, y).select("*", *[F.get("features", F.lit(i)).alias(c) for i, c in enumerate("abc")])
