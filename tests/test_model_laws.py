@@ -57,6 +57,16 @@ def test_regressor_settings_pass_through():
     assert (regressor.getMaxIter(), regressor.getSubsamplingRate(), regressor.getMinInstancesPerNode()) == (3, 0.5, 7)
 
 
+def test_a_further_tree_costs_one_job_for_each_level(spark, trips):
+    jobs = []
+    for trees in (1, 4):
+        spark.sparkContext.setJobGroup(f"fit-{trees}", "fit")
+        fit_model(trips, trees=trees, depth=3)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fit-{trees}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] - jobs[0] <= 3 * 3
+
+
 def test_held_out_values_do_not_reach_the_features(trips):
     train, held_out = trips.where("trip_id % 5 != 0"), trips.where("trip_id % 5 = 0")
     changed = train.unionByName(held_out.withColumn("trip_distance", F.lit(900.0)))
