@@ -176,3 +176,27 @@ def test_no_labelled_rows(spark):
         fit_ensembles(rows, "features", "label", [Growth()])
     with pytest.raises(ValueError, match="no labelled rows"):
         RegularisedBoosting(["x"], "label").fit(rows.select(F.lit(1.0).alias("x"), "label"))
+
+
+def test_rows_reach_the_same_leaf_whether_walked_or_looked_up():
+    """Children that were opened ahead but never split for good are no leaves."""
+    rng = np.random.default_rng(5)
+    x = np.stack([rng.integers(0, 20, 500), rng.integers(20, 50, 500)]).astype(np.uint16)
+    column, low, high = np.array([0, 1, 0, 0, 0, 1, 0, 0, 0]), np.array([3, 25, 9, 0, 0, 40, 0, 0, 0]), np.array([11, 44, 19, 0, 0, 49, 0, 0, 0])
+    child = np.array([1, 2, 3, 4, 5, 6, 3, 3, 4, 4, 5, 5, 6, 6, 7, 7, 8, 8])  # 7 and 8 hang below nothing
+    tree = histogram_trees.Route(column, low, high, child, 2, np.zeros(9), 50)
+    at = np.zeros(500, np.int64)
+    for _ in range(2):
+        slot = x[column[at], np.arange(500)]
+        at = child[2 * at + ((slot >= low[at]) & (slot <= high[at]))]
+    assert set(at) == {3, 4, 5, 6}
+    assert (tree.walk(x) == at).all()
+    ends, _ = tree._open_ends(2)
+    assert ends.tolist() == [3, 4, 5, 6]
+
+
+def test_indicators_keep_both_edges_however_rare_a_value_is(spark):
+    rows = spark.range(3000).select(F.array((F.col("id") > 0).cast("double"), F.col("id").cast("double")).alias("features"))
+    flags, numbers = histogram_trees.quantile_bins(rows, 2, 16).edges
+    assert flags.tolist() == [0.0, 1.0]
+    assert len(numbers) == 15

@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from farelane.operators import splits
 from farelane.operators.splits import check_ratios, holdout, split_sizes, three_way_split
 
 
@@ -111,3 +112,12 @@ def test_keys_that_differ_in_microseconds_are_different_keys(spark):
     df = spark.range(1000).selectExpr("1 AS trip_id", "timestamp_micros(id)::timestamp_ntz AS ingest_ts")
     a, b = (three_way_split(x, key=["trip_id", "ingest_ts"]).collect() for x in (df, df.repartition(7)))
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_cuts_are_looked_for_together(spark, monkeypatch):
+    passes, count = [], splits._groups
+    monkeypatch.setattr(splits, "_groups", lambda *a: passes.append(a) or count(*a))
+    monkeypatch.setattr(splits, "_DIGITS", 1)  # short prefixes, so that cuts lie deep
+    parts = three_way_split(spark.range(2000), seed=42).groupBy("split").count().collect()
+    assert {r["split"]: r["count"] for r in parts} == {"train": 1400, "validation": 400, "test": 200}
+    assert len(passes) <= 5

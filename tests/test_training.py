@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelane.plans.model_jobs import score_reloaded_model
 from farelane.plans.scoring import score_by_uri
-from farelane.plans.training import fresh_root, train_and_publish
+from farelane.plans.training import fresh_root, train_and_publish, train_and_publish_each
 from farelane.registry.store import Registry, model_uri
 from farelane.sources.tables import SchemaMismatch, conform, load_trip_table, TRIP_SIGNATURE
 
@@ -55,3 +55,16 @@ def test_reloaded_model_scores_the_same(spark, data_root):
     out = score_reloaded_model(spark, os.path.join(data_root, "sf0.01"), trees=3)
     assert out.where(F.col("prediction") != F.col("prediction_reloaded")).count() == 0
     assert out.count() > 0
+
+
+def test_models_trained_together_are_those_trained_alone(spark, trained):
+    trips, _, alone = trained
+    registry = Registry(spark, fresh_root(spark))
+    models = [("Champion", {"trees": 2, "depth": 2}), ("Challenger", {"trees": 5, "depth": 3})]
+    first, second = train_and_publish_each(trips, registry, "test.ml.pair", models)
+    trees = lambda result: result.run.model.stages[-1].ensemble().to_json()
+    assert trees(second) == trees(alone) != trees(first)
+    assert second.run.params == alone.run.params and second.run.signature == alone.run.signature
+    assert second.run.metrics == pytest.approx(alone.run.metrics)
+    assert [registry.resolve(model_uri("test.ml.pair", alias=alias)).version for alias, _ in models] == [1, 2]
+    assert first.unlabeled_rows == second.unlabeled_rows == alone.unlabeled_rows
