@@ -19,46 +19,45 @@ def _exact(value: Column) -> Column:
 
 
 def _changes(df: DataFrame) -> DataFrame:
-    """How the totals of each route change at each instant.
+    """How each delivery changes the totals of a route, and when.
 
     A delivery counts from its arrival until the trip's next delivery arrives, which may name another route.
     """
-    fare, seconds = _exact(F.col(LABEL)), _exact(duration_minutes(PICKUP, DROPOFF) * 60)
-    sent = df.select("trip_id", "ingest_ts", *ROUTE, fare.alias("fare"), seconds.alias("seconds"))
-    sent = sent.groupBy("trip_id", "ingest_ts").agg(*[F.first(c).alias(c) for c in (*ROUTE, "fare", "seconds")])
-    replaced = F.lead("ingest_ts").over(Window.partitionBy("trip_id").orderBy("ingest_ts"))
+    sent = df.select("trip_id", "ingest_ts", *ROUTE, F.col(LABEL).alias("fare"), (duration_minutes(PICKUP, DROPOFF) * 60).alias("seconds"))
+    # From the latest delivery back: the row before tells when a delivery was replaced, and a copy follows its like.
+    replaced = F.lag("ingest_ts").over(Window.partitionBy("trip_id").orderBy(F.desc("ingest_ts")))
     steps = F.array(F.struct(F.col("ingest_ts").alias("at"), F.lit(1).alias("sign")), F.struct(F.col("replaced").alias("at"), F.lit(-1).alias("sign")))
-    steps = sent.withColumn("replaced", replaced).select(*ROUTE, "fare", "seconds", F.inline(steps))
-    sign, totals = F.col("sign"), [F.sum("sign")]
-    for value in (F.col("fare"), F.col("seconds")):
-        totals += [F.sum(F.when(sign > 0, value).otherwise(-value)), F.sum(F.when(value.isNotNull(), sign))]
+    sent = sent.withColumn("replaced", replaced).where("replaced IS NULL OR replaced != ingest_ts")
+    steps = sent.select(*ROUTE, "fare", "seconds", F.inline(steps))
+    sign, changes = F.col("sign"), [F.col("sign")]
+    for value in (_exact(F.col("fare")), _exact(F.col("seconds"))):
+        changes += [F.when(sign > 0, value).otherwise(-value), F.when(value.isNotNull(), sign)]
     known = steps.where("at IS NOT NULL AND pickup_zip IS NOT NULL AND dropoff_zip IS NOT NULL")
-    return known.groupBy(*ROUTE, "at").agg(*[t.alias(name) for t, name in zip(totals, _SUMS)])
+    return known.select(*ROUTE, "at", *[c.alias(name) for c, name in zip(changes, _SUMS)])
 
 
 def with_route_history(df: DataFrame) -> DataFrame:
     """``earlier_trips``, ``mean_fare`` and ``mean_duration`` of every row's route, from what had arrived before its pickup.
 
     Of each trip only the latest delivery that had arrived counts. Rows without a pickup or a zone have no
-    earlier trips. Totals are carried from minute to minute, and within a minute from row to row, so a busy
-    route is spread over as many tasks as it has minutes.
+    earlier trips. Totals are carried from day to day, and within a day from row to row: a busy route is
+    spread over as many tasks as it has days, and few totals are carried beside the rows themselves.
     """
     asks = F.col(PICKUP).isNotNull() & F.col("pickup_zip").isNotNull() & F.col("dropoff_zip").isNotNull()
     rows = df.where(asks).select(*ROUTE, F.col(PICKUP).alias("at"), F.struct("trip_id", "ingest_ts").alias("row"))
-    minute = F.floor(duration_minutes(F.expr("TIMESTAMP_NTZ'1970-01-01'"), F.col("at")))
-    timeline = _changes(df).unionByName(rows, allowMissingColumns=True).withColumn("minute", minute)
+    timeline = _changes(df).unionByName(rows, allowMissingColumns=True).withColumn("day", F.to_date("at"))
 
-    by_minute = timeline.groupBy(*ROUTE, "minute").agg(*[F.sum(c).alias(c) for c in _SUMS])
-    earlier = Window.partitionBy(*ROUTE).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    start = by_minute.select(*ROUTE, "minute", *[F.sum(c).over(earlier).alias(f"{c}_before") for c in _SUMS])
+    by_day = timeline.groupBy(*ROUTE, "day").agg(*[F.sum(c).alias(c) for c in _SUMS])
+    earlier = Window.partitionBy(*ROUTE).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    start = by_day.select(*ROUTE, "day", *[F.sum(c).over(earlier).alias(f"{c}_before") for c in _SUMS])
     # What arrives at the very moment of a pickup comes after it.
-    so_far = Window.partitionBy(*ROUTE, "minute").orderBy("at", F.col("row").isNull()).rowsBetween(Window.unboundedPreceding, 0)
-    within = timeline.select(*ROUTE, "minute", "row", *[F.sum(c).over(so_far).alias(c) for c in _SUMS]).where("row IS NOT NULL")
+    so_far = Window.partitionBy(*ROUTE, "day").orderBy("at", F.col("row").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    within = timeline.select(*ROUTE, "day", "row", *[F.sum(c).over(so_far).alias(c) for c in _SUMS]).where("row IS NOT NULL")
 
-    number = lambda c: F.coalesce(F.col(c).cast("double"), F.lit(0.0))
-    count, fares, fare_rows, seconds, timed_rows = (number(c) + number(f"{c}_before") for c in _SUMS)
+    number = lambda c: F.coalesce(F.col(c), F.lit(0))
+    count, fares, fare_rows, seconds, timed_rows = ((number(c) + number(f"{c}_before")).cast("double") for c in _SUMS)
     mean = lambda total, n: F.when(n > 0, total / n)
-    found = within.join(start, [*ROUTE, "minute"]).select(
+    found = within.join(start, [*ROUTE, "day"]).select(
         "row.*", count.cast("long").alias("earlier_trips"), mean(fares, fare_rows).alias("mean_fare"), mean(seconds / 60, timed_rows).alias("mean_duration")
     )
     nothing = df.where(~asks).select("trip_id", "ingest_ts", F.lit(0).cast("long").alias("earlier_trips"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from itertools import permutations
 
 import numpy as np
@@ -184,3 +185,9 @@ def test_only_new_and_corrected_trips_are_scored(spark, base, published, tmp_pat
     registry.set_alias(NAME, "Champion", 1)
     refresh_trip_predictions(rows, registry, NAME, table)
     assert {r["trip_id"]: r for r in current_predictions(spark, table).collect()} == got
+
+
+def test_deliveries_are_shuffled_once_to_find_what_replaced_them(spark, small_tables):
+    plan = with_route_history(read_trips(spark, small_tables))._jdf.queryExecution().executedPlan().toString()
+    keys = {re.sub(r"#\w+", "", k) for k in re.findall(r"hashpartitioning\((trip_id[^)]*?), \d+\)", plan)}
+    assert keys == {"trip_id"}
