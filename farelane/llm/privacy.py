@@ -24,7 +24,8 @@ Null and empty texts hold no personal data. Repeated rows are treated one by one
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from math import log
 
 import numpy as np
@@ -89,10 +90,9 @@ def _hash(text: str) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def words_outside(text: str, spans: list[Span]) -> list[dict]:
-    """The words of a text that touch none of the spans, as hashes with their places."""
-    out, taken, end = [], sorted(s[1:] for s in spans), 0
-    taken.reverse()
+def words_outside(text: str, spans: list[Span]) -> Iterator[tuple[int, int, int]]:
+    """The words of a text that touch none of the spans, as hashes with their start and end."""
+    taken, end = sorted((s[1:] for s in spans), reverse=True), 0
     for m in WORD.finditer(text):
         a, b = m.span()
         while taken and taken[-1][0] < b:
@@ -100,11 +100,10 @@ def words_outside(text: str, spans: list[Span]) -> list[dict]:
         word = m[0].strip(MARKS)
         if word and end <= a:
             a += m[0].index(word)
-            out.append({"word": _hash(word), "from": a, "upto": a + len(word)})
-    return out
+            yield _hash(word), a, a + len(word)
 
 
-def sketches(words: list[int]) -> list[int]:
+def sketches(words: Sequence[int]) -> list[int]:
     """Numbers of which texts with nearly the same words share at least one."""
     if not words:
         return [0] * BANDS
@@ -125,17 +124,23 @@ _FOUND_TYPE = (
 
 
 def _scan(texts: pa.Array) -> pa.Array:
-    rows = []
+    """A batch can hold millions of words, so they are gathered as plain numbers: hash, start and end in turn."""
+    rows, places, ends = [], array("q"), [0]
     for text in (t.as_py() or "" for t in texts):
         spans = find(text)
         row = {f"n_{k}": sum(s[0] == k for s in spans) for k in KINDS}
-        row |= {"spans": ",".join(f"{k}:{a}:{b}" for k, a, b in spans), "held": [], "sketches": [], "words": []}
+        row |= {"spans": ",".join(f"{k}:{a}:{b}" for k, a, b in spans), "held": [], "sketches": []}
         if spans:
-            words = words_outside(text, spans)
+            for word in words_outside(text, spans):
+                places.extend(word)
             held = {_hash(f"{k}:{text[a:b].lower()}") for k, a, b in spans}
-            row |= {"held": sorted(held), "sketches": sketches([w["word"] for w in words]), "words": words}
+            row |= {"held": sorted(held), "sketches": sketches(places[3 * ends[-1] :: 3])}
+        ends.append(len(places) // 3)
         rows.append(row)
-    return pa.array(rows, _FOUND)
+    found, columns = pa.array(rows, pa.struct(list(_FOUND)[:-1])), np.array(places, np.int64).reshape(-1, 3).T
+    words = pa.StructArray.from_arrays([pa.array(c, f.type, safe=False) for c, f in zip(columns, _WORD)], fields=list(_WORD))
+    words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words)
+    return pa.StructArray.from_arrays([*found.flatten(), words], fields=list(_FOUND))
 
 
 def _originals(holders: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 from texts import odd_texts, prose
 
-from farelane.llm.privacy import document_personal_data, find, mask, masked, personal_data
+from farelane.llm.privacy import _scan, document_personal_data, find, mask, masked, personal_data
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
@@ -75,3 +77,15 @@ def test_columns_with_the_names_of_results_are_replaced(spark):
     docs = spark.createDataFrame([(1, "mail a@b.cd", "x", 9, 3)], "doc_id long, text string, spans string, n_email long, word long")
     row = personal_data(docs).first()
     assert (row["spans"], row["n_email"], row["word"]) == ("email:5:11", 1, 3)
+
+
+def test_words_of_a_batch_take_little_memory():
+    texts = pa.array([prose(i, 1000) + " a@b.cd" for i in range(100)])  # the address is made up for the test
+    _scan(texts)
+    tracemalloc.start()
+    found = _scan(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    n_words = sum(len(row["words"]) for row in found.to_pylist())
+    assert n_words == 100_000
+    assert peak < 100 * n_words
