@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from farelane.registry.store import Registry, RegistryError, alias_in_force, check_model_name, resolve_uri_frame
-from farelane.session import table_path
+from farelane.session import small_table, table_path
 
 
 def runs(spark: SparkSession, base: str) -> DataFrame:
@@ -132,7 +132,7 @@ def default_uris(spark: SparkSession, base: str) -> DataFrame:
 
 def resolve_model_uri(spark: SparkSession, base: str, uris: list[str] | None = None) -> DataFrame:
     """Each URI resolved to a version, or the first reason it cannot be."""
-    frame = default_uris(spark, base) if uris is None else spark.createDataFrame([(u,) for u in uris], "uri string")
+    frame = default_uris(spark, base) if uris is None else small_table(spark, [(u,) for u in uris], "uri string")
     return resolve_uri_frame(frame, versions(spark, base), aliases(spark, base))
 
 
@@ -174,19 +174,19 @@ def publish_model_version(spark: SparkSession, registry: Registry, run_id: str,
     """Append the next version of ``name`` for a finished run; returns the new (name, version, run_id)."""
     check_model_name(name)
     row = registry.publish(run_id, name)
-    return spark.createDataFrame([row], "name string, version bigint, run_id string")
+    return small_table(spark, [row], "name string, version bigint, run_id string")
 
 
 def promote_alias(spark: SparkSession, registry: Registry, name: str, alias: str, version: int) -> DataFrame:
     """Append an alias change pointing ``alias`` of ``name`` at a READY version."""
     row = registry.set_alias(name, alias, version)
-    return spark.createDataFrame([row], "name string, alias string, version bigint, seq bigint")
+    return small_table(spark, [row], "name string, alias string, version bigint, seq bigint")
 
 
 def alias_rollback(spark: SparkSession, registry: Registry, name: str, alias: str) -> DataFrame:
     """Append the alias change that undoes the latest one, and return it."""
     row = registry.rollback_alias(name, alias)
-    return spark.createDataFrame([row], "name string, alias string, version bigint, seq bigint")
+    return small_table(spark, [row], "name string, alias string, version bigint, seq bigint")
 
 
 __all__ = [

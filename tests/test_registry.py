@@ -99,3 +99,19 @@ def test_decimals_and_missing_columns_do_not_conform(spark):
     for bad in (trips, trips.drop("trip_distance")):
         with pytest.raises(SchemaMismatch, match="trip_distance"):
             conform(bad, TRIP_SIGNATURE)
+
+
+def test_small_tables_hold_the_given_rows(spark):
+    from farelane.registry.store import RUNS_SCHEMA
+    from farelane.session import small_table
+
+    now = dt.datetime(2025, 1, 1, 12, 30, 0, 5)
+    row = ("r1", "/exp", now, now, None, {"depth": "6", "leaves": None}, {"rmse": float("inf")}, "{}", None)
+    assert [tuple(r) for r in small_table(spark, [row, row], RUNS_SCHEMA).collect()] == [row, row]
+    assert small_table(spark, [], RUNS_SCHEMA).count() == 0
+
+
+def test_resolving_a_uri_starts_no_python_workers(registry):
+    registry.publish("r1", "prod.ml.fare")
+    plan = registry.resolve_frame(["models:/prod.ml.fare/1"])._jdf.queryExecution().executedPlan().toString()
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan
