@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 import numpy as np
 import pytest
 
@@ -200,3 +202,11 @@ def test_indicators_keep_both_edges_however_rare_a_value_is(spark):
     flags, numbers = histogram_trees.quantile_bins(rows, 2, 16).edges
     assert flags.tolist() == [0.0, 1.0]
     assert len(numbers) == 15
+
+
+def test_short_tasks_do_not_collect_loaded_modules_again(spark):
+    def set_aside(_):
+        list(histogram_trees._add_up([], 4)(iter([])))
+        yield gc.get_freeze_count()
+
+    assert spark.sparkContext.parallelize([0], 1).mapPartitions(set_aside).first() > 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from farelane.plans.model_jobs import score_reloaded_model
@@ -68,3 +69,14 @@ def test_models_trained_together_are_those_trained_alone(spark, trained):
     assert second.run.metrics == pytest.approx(alone.run.metrics)
     assert [registry.resolve(model_uri("test.ml.pair", alias=alias)).version for alias, _ in models] == [1, 2]
     assert first.unlabeled_rows == second.unlabeled_rows == alone.unlabeled_rows
+
+
+def test_models_that_are_saved_side_by_side_keep_their_paths(spark, tmp_path):
+    from farelane.operators.features import pickup_features, trip_features
+    from farelane.operators.stages import FunctionStage
+    from farelane.plans.training import save_models
+
+    models = {str(tmp_path / name): PipelineModel([FunctionStage.of(f)]) for name, f in (("a", trip_features), ("b", pickup_features))}
+    save_models([(model, path) for path, model in models.items()])
+    for path, model in models.items():
+        assert PipelineModel.load(path).stages[0].getOrDefault("function") == model.stages[0].getOrDefault("function")
